@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.functions.times import ensure_utc_session
-from fleetpulse.operators import report, status
-from fleetpulse.session import run_as_of
+from fleetpulse.operators import cells, coverage, report, status
+from fleetpulse.plans import ingest
+from fleetpulse.session import run_as_of, work_dir
+from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import Tables
 
 
@@ -117,3 +119,107 @@ def unit_registry_gaps(spark, tables_dir):
 def report_lists_json(spark, tables_dir):
     t = _tables(spark, tables_dir)
     return report.report_lists_json(t.production, t.units, t.areas)
+
+
+# -------------------------------------------------------------- coverage
+
+def fleet_coverage_gaps(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return coverage.fleet_coverage_gaps(t.production, t.units)
+
+
+def unit_reporting_gaps(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return coverage.unit_reporting_gaps(t.production)
+
+
+def backfill_windows(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return coverage.backfill_windows(coverage.fleet_coverage_gaps(t.production, t.units))
+
+
+def backfill_schedule(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return coverage.backfill_schedule(coverage.fleet_coverage_gaps(t.production, t.units))
+
+
+def valid_fetch_windows(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return coverage.valid_fetch_windows(t.fetch_windows)
+
+
+# ----------------------------------------------------------------- cells
+
+def parse_cell_times(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return cells.parse_cell_times(t.fetched_cells, t.areas)
+
+
+def merge_unit_channels(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return cells.merge_unit_channels(t.fetched_cells, t.areas)
+
+
+def quarantine_bad_cells(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return cells.quarantine_bad_cells(t.fetched_cells, t.areas)
+
+
+def delivery_conflicts(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return cells.delivery_conflicts(t.fetched_cells, t.areas)
+
+
+def store_disagreements(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return cells.store_disagreements(t.fetched_cells, t.areas, t.units, t.production)
+
+
+def window_completeness(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return cells.window_completeness(t.fetched_cells, t.areas)
+
+
+def top_replayed_units(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return cells.top_replayed_units(t.fetched_cells)
+
+
+def near_duplicate_unit_names(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return cells.near_duplicate_unit_names(t.fetched_cells, t.units)
+
+
+def fetch_delay_profile(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return cells.fetch_delay_profile(t.fetched_cells, t.areas, t.fetch_windows)
+
+
+def approx_fetch_delay_quantiles(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return cells.approx_fetch_delay_quantiles(t.fetched_cells, t.areas, t.fetch_windows)
+
+
+def _store(spark, tables_dir, purpose):
+    return Store(spark, tables_dir, work_dir(spark, purpose))
+
+
+def register_new_units(spark, tables_dir):
+    """Registry rows for provider names the registry lacks, appended to a new store part."""
+    t = _tables(spark, tables_dir)
+    return ingest.register_units(_store(spark, tables_dir, "register"), cells.candidate_names(t.fetched_cells))
+
+
+def ingest_fetched_cells(spark, tables_dir):
+    """Load all provider cells into a store layered over ``tables_dir``; return the new readings."""
+    t = _tables(spark, tables_dir)
+    result = ingest.ingest_cells(_store(spark, tables_dir, "ingest-cells"), t.fetched_cells, t.areas)
+    return result.readings.select("unit_id", "ts", "value")
+
+
+def remaining_gaps_after_ingest(spark, tables_dir):
+    """Coverage gaps left after loading the provider cells into the store."""
+    t = _tables(spark, tables_dir)
+    store = _store(spark, tables_dir, "ingest-gaps")
+    ingest.ingest_cells(store, t.fetched_cells, t.areas)
+    return coverage.fleet_coverage_gaps(store.table("production"), store.table("units"))
