@@ -9,9 +9,10 @@ the shared checkpoint location, never into ``tables_dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse.functions.times import ensure_utc_session
-from fleetpulse.operators import cells, coverage, report, status
+from fleetpulse.operators import cells, coverage, exports, report, status
 from fleetpulse.plans import ingest
 from fleetpulse.session import run_as_of, work_dir
 from fleetpulse.sources.store import Store
@@ -223,3 +224,55 @@ def remaining_gaps_after_ingest(spark, tables_dir):
     store = _store(spark, tables_dir, "ingest-gaps")
     ingest.ingest_cells(store, t.fetched_cells, t.areas)
     return coverage.fleet_coverage_gaps(store.table("production"), store.table("units"))
+
+
+# --------------------------------------------------------------- exports
+
+def validate_exports(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return exports.validate_exports(t.export_files, t.export_lines)
+
+
+def latest_export_file(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return exports.latest_export_file(t.export_files)
+
+
+def scan_raw_exports(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return exports.scan_raw_exports(t.export_files, t.export_lines)
+
+
+def export_header_summary(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return exports.export_header_summary(t.export_files, t.export_lines)
+
+
+def export_time_index(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return exports.export_time_index(t.export_files, t.export_lines, t.areas)
+
+
+def clean_raw_exports(spark, tables_dir):
+    """Clean every raw export, write its cleaned CSV beside a new run folder, return the values."""
+    t = _tables(spark, tables_dir)
+    out = work_dir(spark, "cleaned-exports")
+    exports.write_text_files(exports.cleaned_file_lines(t.export_files, t.export_lines), out)
+    bad = exports.validate_exports(t.export_files, t.export_lines).filter(~F.col("ok"))
+    bad.write.mode("append").parquet(out + "_rejected_files")
+    return exports.clean_raw_exports(t.export_files, t.export_lines)
+
+
+def load_cleaned_exports(spark, tables_dir):
+    """Load cleaned exports into a store layered over ``tables_dir``; return the new readings."""
+    t = _tables(spark, tables_dir)
+    r = ingest.ingest_exports(_store(spark, tables_dir, "load-cleaned"), t.export_files, t.export_lines, t.areas,
+                              kinds=("cleaned",))
+    return r.readings.select("unit_id", "ts", "value")
+
+
+def ingest_export_files(spark, tables_dir):
+    """Load raw and cleaned exports into a store layered over ``tables_dir``; return the new readings."""
+    t = _tables(spark, tables_dir)
+    r = ingest.ingest_exports(_store(spark, tables_dir, "ingest-exports"), t.export_files, t.export_lines, t.areas)
+    return r.readings.select("unit_id", "ts", "value")
