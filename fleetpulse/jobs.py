@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.times import ensure_utc_session
-from fleetpulse.operators import cells, coverage, exports, report, status
-from fleetpulse.plans import ingest
+from fleetpulse.operators import approx, cells, coverage, exports, report, state, status
+from fleetpulse.plans import cycle, ingest
 from fleetpulse.session import run_as_of, work_dir
-from fleetpulse.sources.store import Store
+from fleetpulse.sources import provider
+from fleetpulse.sources.store import Store, next_ids
 from fleetpulse.sources.tables import Tables
 
 
@@ -276,3 +277,108 @@ def ingest_export_files(spark, tables_dir):
     t = _tables(spark, tables_dir)
     r = ingest.ingest_exports(_store(spark, tables_dir, "ingest-exports"), t.export_files, t.export_lines, t.areas)
     return r.readings.select("unit_id", "ts", "value")
+
+
+# ------------------------------------------------------ state and approx
+
+def previous_low_state(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return state.previous_low_state(t.low_state)
+
+
+def track_low_unit_changes(spark, tables_dir, as_of=None):
+    """Changes of each area's low set since its last save; the current set is saved to a new store part."""
+    t = _tables(spark, tables_dir)
+    store = _store(spark, tables_dir, "low-state")
+    current = state.current_low_set(t.production, t.units).checkpoint()
+    changes = state.low_set_changes(current, state.previous_low_state(t.low_state)).checkpoint()
+    first_id = next_ids(t.low_state, "state_id")
+    store.append("low_state", state.state_rows(current, t.areas, run_as_of(spark, as_of), first_id))
+    return changes
+
+
+def approx_reporting_units_daily(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return approx.approx_reporting_units_daily(t.production, t.units)
+
+
+def approx_output_percentiles(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return approx.approx_output_percentiles(t.production, t.units)
+
+
+def wall_clock_times(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return status.wall_clock_times(t.production, t.units, t.areas).select(
+        "reading_id", "unit_id", "wall_time", "collides")
+
+
+def wall_clock_store_compat(spark, tables_dir):
+    """The store rebuilt with legacy wall-clock keys (first inserted reading per key kept)."""
+    t = _tables(spark, tables_dir)
+    return status.wall_clock_store(t.production, t.units, t.areas)
+
+
+# ------------------------------------------------ writing jobs and cycle
+
+def publish_fleet_messages(spark, tables_dir, as_of=None):
+    """Render each area's report message and add it once to a new store's outbox."""
+    t = _tables(spark, tables_dir)
+    store = _store(spark, tables_dir, "publish")
+    st = status.unit_status(t.production, t.units).checkpoint()
+    rep = report.fleet_report_from_status(st, t.areas, run_as_of(spark, as_of))
+    messages = report.render_messages(rep, st, t.areas).checkpoint()
+    cycle.publish_messages(store, messages)
+    return messages
+
+
+def plan_fetch_windows(spark, tables_dir, as_of=None):
+    """Next HIST and NORM requests per area, appended to a new store's fetch windows."""
+    t = _tables(spark, tables_dir)
+    now = run_as_of(spark, as_of)
+    plan = coverage.plan_fetch_windows(t.production, t.units, t.areas, now).checkpoint()
+    cycle.append_planned_windows(_store(spark, tables_dir, "plan"), plan, now)
+    return plan
+
+
+def land_fetched_exports(spark, tables_dir):
+    """Write one raw export per fetch window with cells; return each file's shape."""
+    t = _tables(spark, tables_dir)
+    out = work_dir(spark, "landing")
+    lines = exports.landed_export_lines(t.fetch_windows, t.fetched_cells, t.areas).checkpoint()
+    exports.write_text_files(lines.withColumnRenamed("file", "out_file"), out)
+    bad = cells.zoned(t.fetched_cells, t.areas).filter(F.col("ts").isNull()).drop("ts", "time_zone")
+    bad.write.mode("append").parquet(out + "_unreadable_times")
+    return lines.select("window_id", "file", "columns", "lines").distinct()
+
+
+def write_clean_export(spark, tables_dir):
+    """Export each area's stored readings as a cleaned wide CSV; return each file's shape."""
+    t = _tables(spark, tables_dir)
+    out = work_dir(spark, "clean-export")
+    lines = exports.area_clean_export_lines(t.production, t.units, t.areas).checkpoint()
+    exports.write_text_files(lines, out)
+    return lines.groupBy("area_code", F.col("out_file").alias("file")).agg(
+        F.count(F.lit(1)).alias("lines"))
+
+
+def fetch_generation(spark, tables_dir, as_of=None):
+    """Answer every valid fetch window from the recorded provider deliveries."""
+    t = _tables(spark, tables_dir)
+    return provider.fetch_generation(t.fetch_windows, provider.ArchiveProvider(t.fetched_cells, t.areas),
+                                     run_as_of(spark, as_of))
+
+
+def ingest_then_report(spark, tables_dir, as_of=None):
+    """Load all provider cells into a store over ``tables_dir``, then report from it."""
+    t = _tables(spark, tables_dir)
+    return cycle.ingest_then_report(_store(spark, tables_dir, "ingest-report"), t.fetched_cells, t.areas,
+                                    run_as_of(spark, as_of))
+
+
+def hourly_monitoring_cycle(spark, tables_dir, as_of=None):
+    """One full hourly cycle over a store layered on ``tables_dir``, answered from recorded deliveries."""
+    t = _tables(spark, tables_dir)
+    store = _store(spark, tables_dir, "cycle")
+    return cycle.hourly_monitoring_cycle(store, t.areas, provider.ArchiveProvider(t.fetched_cells, t.areas),
+                                         run_as_of(spark, as_of), store.root + "_landing")

@@ -257,3 +257,23 @@ def unit_registry_gaps(units: DataFrame) -> DataFrame:
     )
     return (units.select("unit_id", "name", F.explode(issues).alias("issue"))
             .filter(F.col("issue").isNotNull()))
+
+
+def wall_clock_times(production: DataFrame, units: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each reading's legacy wall-clock key (area local time, offset dropped)
+    and whether another reading of the unit shares it (repeated autumn hour)."""
+    zones = F.broadcast(areas.select("area_code", "time_zone"))
+    rows = (production.select("reading_id", "unit_id", "ts", "value")
+            .join(units.select("unit_id", "area_code"), "unit_id", "inner")
+            .join(zones, "area_code", "left")
+            .withColumn("wall_time", format_local(F.col("ts"), F.col("time_zone"))))
+    same_key = Window.partitionBy("unit_id", "wall_time")
+    return rows.withColumn("collides", F.count(F.lit(1)).over(same_key) > 1)
+
+
+def wall_clock_store(production: DataFrame, units: DataFrame, areas: DataFrame) -> DataFrame:
+    """The store keyed by wall-clock text: per unit and key the first inserted reading."""
+    w = wall_clock_times(production, units, areas)
+    g = w.groupBy("unit_id", "wall_time").agg(F.min(F.struct("reading_id", "ts", "value")).alias("f"))
+    return g.select(F.col("f.reading_id").alias("reading_id"), "unit_id", "wall_time",
+                    F.col("f.ts").alias("ts"), F.col("f.value").alias("value"))
