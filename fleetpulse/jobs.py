@@ -18,6 +18,9 @@ from fleetpulse.session import run_as_of, work_dir
 from fleetpulse.sources import provider
 from fleetpulse.sources.store import Store, next_ids
 from fleetpulse.sources.tables import Tables
+from fleetpulse.streaming import ingest as streaming_ingest
+from fleetpulse.streaming import stateful
+from fleetpulse.streaming.sources import table_stream
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -382,3 +385,64 @@ def hourly_monitoring_cycle(spark, tables_dir, as_of=None):
     store = _store(spark, tables_dir, "cycle")
     return cycle.hourly_monitoring_cycle(store, t.areas, provider.ArchiveProvider(t.fetched_cells, t.areas),
                                          run_as_of(spark, as_of), store.root + "_landing")
+
+
+# ------------------------------------------------------------- streaming
+
+def _stream_dirs(spark, purpose):
+    root = work_dir(spark, purpose)
+    return root, root + "/_checkpoint"
+
+
+def stream_ingest_cells(spark, tables_dir):
+    """Stream provider cells into a store over ``tables_dir``; return appended readings by name."""
+    t = _tables(spark, tables_dir)
+    root, ck = _stream_dirs(spark, "stream-cells")
+    store = Store(spark, tables_dir, root)
+    streaming_ingest.stream_ingest_cells(table_stream(spark, tables_dir, "fetched_cells"), store, t.areas, ck)
+    return streaming_ingest.appended_readings_by_name(store)
+
+
+def stream_late_readings(spark, tables_dir):
+    """Stream provider cells into a store; return appended readings that arrived behind."""
+    t = _tables(spark, tables_dir)
+    root, ck = _stream_dirs(spark, "stream-late")
+    store = Store(spark, tables_dir, root)
+    streaming_ingest.stream_late_readings(table_stream(spark, tables_dir, "fetched_cells"), store, t.areas, ck)
+    return streaming_ingest.late_readings_table(store)
+
+
+def stream_fleet_report(spark, tables_dir, as_of=None):
+    """Stream provider cells, reporting after every batch; return the last report."""
+    t = _tables(spark, tables_dir)
+    root, ck = _stream_dirs(spark, "stream-report")
+    store = Store(spark, tables_dir, root)
+    now = run_as_of(spark, as_of)
+    streaming_ingest.stream_fleet_report(table_stream(spark, tables_dir, "fetched_cells"), store, t.areas, now, ck)
+    return report.fleet_report(store.table("production"), store.table("units"), t.areas, now)
+
+
+def stream_ingest_exports(spark, tables_dir):
+    """Stream export files into a store over ``tables_dir``; return appended readings by name."""
+    t = _tables(spark, tables_dir)
+    root, ck = _stream_dirs(spark, "stream-exports")
+    store = Store(spark, tables_dir, root)
+    streaming_ingest.stream_ingest_exports(table_stream(spark, tables_dir, "export_files"), t.export_lines,
+                                           store, t.areas, ck)
+    return streaming_ingest.appended_readings_by_name(store)
+
+
+def stream_low_transitions(spark, tables_dir):
+    """Stream stored readings in arrival order; return every low-set transition."""
+    t = _tables(spark, tables_dir)
+    root, ck = _stream_dirs(spark, "stream-low")
+    stateful.stream_low_transitions(table_stream(spark, tables_dir, "production"), t.units, root + "/out", ck)
+    return stateful.read_sink(spark, root + "/out", stateful.TRANSITION_SCHEMA)
+
+
+def stream_area_hourly_output(spark, tables_dir):
+    """Stream stored readings into running hourly output per area; return the current figures."""
+    t = _tables(spark, tables_dir)
+    root, ck = _stream_dirs(spark, "stream-hourly")
+    stateful.stream_area_hourly_output(table_stream(spark, tables_dir, "production"), t.units, root + "/out", ck)
+    return stateful.hourly_output_table(spark, root + "/out")
