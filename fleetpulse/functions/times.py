@@ -28,23 +28,24 @@ def ensure_utc_session(spark: SparkSession) -> None:
 
 
 def parse_local_time(text, zone) -> Column:
-    """Instant of an ISO local time text; null when unreadable or impossible."""
-    t = F.trim(_col(text))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, ISO_LOCAL_PATTERN, i)
+    """Instant of an ISO local time text; null when unreadable or impossible.
 
+    One regular-expression test validates the layout; the fields then sit at
+    fixed positions and are cut out with ``substring``.
+    """
+    t = F.trim(_col(text))
     matches = t.rlike(ISO_LOCAL_PATTERN)
-    secs = F.when(part(6) == "", F.lit(0)).otherwise(part(6).cast("int"))
-    offset = part(7)
+    has_secs = F.substring(t, 17, 1) == ":"
+    secs = F.when(has_secs, F.substring(t, 18, 2).cast("int")).otherwise(F.lit(0))
+    offset = F.when(has_secs, F.substring(t, 20, 6)).otherwise(F.substring(t, 17, 6))
     offset_ok = (offset == "") | (offset == "Z") | (
         (F.substring(offset, 2, 2).cast("int") <= 18) & (F.substring(offset, 5, 2).cast("int") <= 59))
     tz = (F.when(offset == "Z", F.lit("UTC"))
           .when(offset != "", offset)
           .otherwise(_col(zone)))
-    ts = F.try_make_timestamp(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-                              part(4).cast("int"), part(5).cast("int"),
-                              secs.cast("decimal(8,6)"), tz)
+    ts = F.try_make_timestamp(F.substring(t, 1, 4).cast("int"), F.substring(t, 6, 2).cast("int"),
+                              F.substring(t, 9, 2).cast("int"), F.substring(t, 12, 2).cast("int"),
+                              F.substring(t, 15, 2).cast("int"), secs.cast("decimal(8,6)"), tz)
     return F.when(matches & offset_ok & (secs <= 59) & tz.isNotNull(), ts)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetpulse import config
 from fleetpulse.functions.times import hours_between, parse_local_time
 from fleetpulse.functions.values import is_blank, is_kind, parse_mw, signed_mw
+from fleetpulse.operators.joins import broadcast_if_small
 from fleetpulse.operators.ranking import global_rank
 
 CHOSEN_FIELDS = ["pos", "cell_id", "value_raw", "metric", "fetched_at", "area_code"]
@@ -24,16 +25,23 @@ CHOSEN_FIELDS = ["pos", "cell_id", "value_raw", "metric", "fetched_at", "area_co
 def zoned(cells: DataFrame, areas: DataFrame) -> DataFrame:
     """Cells with their area's time zone and the instant of their time text.
 
-    ``areas`` is the fixed list of bidding areas, so it is broadcast.
+    Many cells share a time text (every column of an hour), so only the
+    distinct (area, text) pairs are parsed: a partial aggregation shrinks
+    them to one row per hour and layout, and the parsed table joins back
+    (broadcast at runtime when small, sort-merge otherwise). ``areas`` is
+    the fixed list of bidding areas, so it is broadcast.
     """
     zones = F.broadcast(areas.select("area_code", "time_zone"))
-    return cells.join(zones, "area_code", "left").withColumn("ts", parse_local_time("time_raw", "time_zone"))
+    texts = (cells.select("area_code", "time_raw").distinct().join(zones, "area_code", "left")
+             .withColumn("ts", parse_local_time("time_raw", "time_zone")))
+    return cells.join(broadcast_if_small(texts), ["area_code", "time_raw"], "left")
 
 
 def parse_cell_times(cells: DataFrame, areas: DataFrame) -> DataFrame:
     """Every distinct (area, time text) with its instant, null when unreadable."""
-    distinct = cells.select("area_code", "time_raw").distinct()
-    return zoned(distinct, areas).select("area_code", "time_raw", "ts")
+    zones = F.broadcast(areas.select("area_code", "time_zone"))
+    return (cells.select("area_code", "time_raw").distinct().join(zones, "area_code", "left")
+            .select("area_code", "time_raw", parse_local_time("time_raw", "time_zone").alias("ts")))
 
 
 def chosen_cells(cells: DataFrame, areas: DataFrame, kind: str = config.DEFAULT_KIND) -> DataFrame:
