@@ -223,11 +223,9 @@ def ingest_fetched_cells(spark, tables_dir):
 
 
 def remaining_gaps_after_ingest(spark, tables_dir):
-    """Coverage gaps left after loading the provider cells into the store."""
+    """Coverage gaps left after loading the provider cells, computed without writing."""
     t = _tables(spark, tables_dir)
-    store = _store(spark, tables_dir, "ingest-gaps")
-    ingest.ingest_cells(store, t.fetched_cells, t.areas)
-    return coverage.fleet_coverage_gaps(store.table("production"), store.table("units"))
+    return coverage.gaps_after_load(t.production, t.units, t.fetched_cells, t.areas)
 
 
 # --------------------------------------------------------------- exports
@@ -348,11 +346,11 @@ def land_fetched_exports(spark, tables_dir):
     """Write one raw export per fetch window with cells; return each file's shape."""
     t = _tables(spark, tables_dir)
     out = work_dir(spark, "landing")
-    lines = exports.landed_export_lines(t.fetch_windows, t.fetched_cells, t.areas).checkpoint()
-    exports.write_text_files(lines.withColumnRenamed("file", "out_file"), out)
+    lines, files = exports.landed_export_lines(t.fetch_windows, t.fetched_cells, t.areas)
+    exports.write_text_files(lines, out)
     bad = cells.zoned(t.fetched_cells, t.areas).filter(F.col("ts").isNull()).drop("ts", "time_zone")
     bad.write.mode("append").parquet(out + "_unreadable_times")
-    return lines.select("window_id", "file", "columns", "lines").distinct()
+    return files
 
 
 def write_clean_export(spark, tables_dir):

@@ -130,8 +130,8 @@ def test_landed_exports_read_back_as_cells(spark):
     t = Tables(spark, d)
     commas = t.fetched_cells.filter(F.col("value_raw").contains(",")).select("window_id").distinct()
     cells_ok = t.fetched_cells.join(commas, "window_id", "left_anti")
-    text = exports.landed_export_lines(t.fetch_windows, cells_ok, t.areas).select(
-        "window_id", "file", "line_no", "line")
+    lines, _ = exports.landed_export_lines(t.fetch_windows, cells_ok, t.areas)
+    text = lines.select("window_id", F.col("out_file").alias("file"), "line_no", "line")
     as_files = (text.select("file").distinct().withColumn("area_code", F.lit("X"))
                 .withColumn("modified_at", F.current_timestamp()).withColumn("size_bytes", F.lit(1).cast("bigint")))
     scanned = exports.scan_raw_exports(as_files, text.select("file", "line_no", "line"))
