@@ -444,3 +444,8 @@ def stream_area_hourly_output(spark, tables_dir):
     root, ck = _stream_dirs(spark, "stream-hourly")
     stateful.stream_area_hourly_output(table_stream(spark, tables_dir, "production"), t.units, root + "/out", ck)
     return stateful.hourly_output_table(spark, root + "/out")
+
+
+def low_output_episodes(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return status.low_output_episodes(t.production, t.units)

@@ -277,3 +277,28 @@ def wall_clock_store(production: DataFrame, units: DataFrame, areas: DataFrame)
     g = w.groupBy("unit_id", "wall_time").agg(F.min(F.struct("reading_id", "ts", "value")).alias("f"))
     return g.select(F.col("f.reading_id").alias("reading_id"), "unit_id", "wall_time",
                     F.col("f.ts").alias("ts"), F.col("f.value").alias("value"))
+
+
+def low_output_episodes(production: DataFrame, units: DataFrame, ratio: float = config.LOW_RATIO) -> DataFrame:
+    """Maximal runs of consecutive low readings per registered unit.
+
+    Gaps and islands: in each unit's time order a low row after a non-low
+    row (or first) starts an episode; a running count of starts numbers the
+    episodes. One ordered window per unit, bounded by the unit's own series
+    (readings are unique per unit and instant).
+    """
+    rows = (production.select("unit_id", "ts", "value")
+            .join(units.select("unit_id", "nominal"), "unit_id", "inner")
+            .withColumn("low", is_low("value", "nominal", ratio)))
+    in_time = Window.partitionBy("unit_id").orderBy("ts")
+    whole = Window.partitionBy("unit_id")
+    starts = F.col("low") & ~F.coalesce(F.lag("low").over(in_time), F.lit(False))
+    marked = (rows.withColumn("start", starts.cast("int"))
+              .withColumn("episode", F.sum("start").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("unit_last", F.max("ts").over(whole)))
+    return (marked.filter("low").groupBy("unit_id", "episode")
+            .agg(F.min("ts").alias("episode_start"), F.max("ts").alias("episode_end"),
+                 F.count(F.lit(1)).alias("readings"), F.min("value").alias("min_mw"),
+                 F.max("unit_last").alias("unit_last"))
+            .select("unit_id", "episode_start", "episode_end", "readings", "min_mw",
+                    (F.col("episode_end") == F.col("unit_last")).alias("ongoing")))

@@ -46,6 +46,35 @@ class Store:
         reader = self.spark.read.schema(self._part_schema(name))
         return reader.parquet(path).select(*self.columns(name))
 
+    def appended_in(self, name: str, ts_range=None) -> DataFrame | None:
+        path = self.part_path(name)
+        if not path_exists(self.spark, path):
+            return None
+        rows = self.spark.read.schema(self._part_schema(name)).parquet(path)
+        if ts_range is not None and PARTITION_COLUMN.get(name) == "day":
+            lo, hi = ts_range
+            rows = rows.filter(F.col("day").between(F.lit(lo.date()), F.lit(hi.date()))
+                               & F.col("ts").between(F.lit(lo), F.lit(hi)))
+        return rows.select(*self.columns(name))
+
+    def high_water(self, name: str, column: str) -> int:
+        """Largest ``column`` of a table, from this store's id log when present.
+
+        Every append records its largest id in a small side table, so the
+        next append reads that log instead of scanning the whole column;
+        only the first append of a store scans the base table once.
+        """
+        log = self.part_path(f"_ids/{name}")
+        if path_exists(self.spark, log):
+            row = self.spark.read.schema("id BIGINT").parquet(log).agg(F.max("id").alias("m")).first()
+            if row["m"] is not None:
+                return int(row["m"])
+        return next_ids(self.table(name), column)
+
+    def record_high_water(self, name: str, value: int) -> None:
+        self.spark.createDataFrame([(int(value),)], "id BIGINT").write.mode("append").parquet(
+            self.part_path(f"_ids/{name}"))
+
     def columns(self, name: str) -> list[str]:
         return [c.strip().split(" ")[0] for c in _split_ddl(SCHEMAS[name])]
 
@@ -53,11 +82,17 @@ class Store:
         extra = PARTITION_COLUMN.get(name)
         return SCHEMAS[name] + (f", {extra} DATE" if extra else "")
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, ts_range=None) -> DataFrame:
+        """Base rows plus appended rows; ``ts_range`` (lo, hi) limits readings to
+        that span, pruning the appended day partitions and letting Parquet
+        statistics skip row groups of the base."""
         parts = []
         if self.base_dir is not None and path_exists(self.spark, os.path.join(self.base_dir, f"{name}.parquet")):
-            parts.append(read_table(self.spark, self.base_dir, name))
-        extra = self.appended(name)
+            base = read_table(self.spark, self.base_dir, name)
+            if ts_range is not None:
+                base = base.filter(F.col("ts").between(F.lit(ts_range[0]), F.lit(ts_range[1])))
+            parts.append(base)
+        extra = self.appended_in(name, ts_range)
         if extra is not None:
             parts.append(extra)
         if not parts:
