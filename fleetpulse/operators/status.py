@@ -132,6 +132,13 @@ def unit_latest_reading(production: DataFrame) -> DataFrame:
             .agg(F.max("ts").alias("last_ts"), F.max_by("value", "ts").alias("value")))
 
 
+def unit_latest_value(production: DataFrame, units: DataFrame, name: str) -> DataFrame:
+    """Newest reading of the unit called ``name``, however old (no row when it never reported)."""
+    unit = units.filter(F.col("name") == name).select("unit_id", "name")
+    rows = production.join(unit, "unit_id", "inner")
+    return rows.groupBy("name").agg(F.max("ts").alias("last_ts"), F.max_by("value", "ts").alias("value"))
+
+
 def unit_time_bounds(production: DataFrame) -> DataFrame:
     """First and last time, row count and valued count per unit_id."""
     return (production.groupBy("unit_id")

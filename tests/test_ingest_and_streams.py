@@ -9,10 +9,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fleetpulse import jobs
-from fleetpulse.operators import report, status
+from fleetpulse.operators import status
 from fleetpulse.plans import ingest
 from fleetpulse.sources.store import Store
-from fleetpulse.sources.tables import SCHEMAS, Tables
+from fleetpulse.sources.tables import Tables
 from fleetpulse.streaming import ingest as sing
 from fleetpulse.streaming import stateful
 from fleetpulse.streaming.sources import table_stream
