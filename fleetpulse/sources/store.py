@@ -108,7 +108,8 @@ class Store:
         writer_rows = rows
         part = PARTITION_COLUMN.get(name)
         if part == "day":
-            writer_rows = rows.withColumn("day", utc_day("ts"))
+            # one task per day writes that day's rows: one new file per day and append
+            writer_rows = rows.withColumn("day", utc_day("ts")).repartition("day")
             writer_rows.write.mode("append").partitionBy("day").parquet(self.part_path(name))
         else:
             writer_rows.write.mode("append").parquet(self.part_path(name))
