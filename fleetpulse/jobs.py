@@ -449,3 +449,8 @@ def stream_area_hourly_output(spark, tables_dir):
 def low_output_episodes(spark, tables_dir):
     t = _tables(spark, tables_dir)
     return status.low_output_episodes(t.production, t.units)
+
+
+def area_daily_energy(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return status.area_daily_energy(t.production, t.units)

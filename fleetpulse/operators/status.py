@@ -309,3 +309,17 @@ def low_output_episodes(production: DataFrame, units: DataFrame, ratio: float =
                  F.max("unit_last").alias("unit_last"))
             .select("unit_id", "episode_start", "episode_end", "readings", "min_mw",
                     (F.col("episode_end") == F.col("unit_last")).alias("ongoing")))
+
+
+def area_daily_energy(production: DataFrame, units: DataFrame) -> DataFrame:
+    """Per area and UTC day: energy from hourly readings (MWh, one hour per
+    reading), reporting units, and energy against 24 hours of the capacity of
+    all the area's units."""
+    rows = registered_readings(production.select("unit_id", "ts", "value"), units)
+    daily = (rows.groupBy("area_code", utc_day("ts").alias("day"))
+             .agg(F.sum("value").alias("energy_mwh"), F.count_distinct("unit_id").alias("units_reporting")))
+    capacity = units.groupBy("area_code").agg(F.sum("nominal").alias("capacity_mw"))
+    factor = F.when(F.col("capacity_mw") > 0, F.lit(100.0) * F.col("energy_mwh") / (F.col("capacity_mw") * 24.0))
+    return (daily.join(capacity, "area_code", "left")
+            .select("area_code", "day", "energy_mwh", "units_reporting",
+                    (F.col("capacity_mw") * 24.0).alias("capacity_mwh"), factor.alias("energy_factor_pct")))
