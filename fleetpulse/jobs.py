@@ -259,10 +259,11 @@ def clean_raw_exports(spark, tables_dir):
     """Clean every raw export, write its cleaned CSV beside a new run folder, return the values."""
     t = _tables(spark, tables_dir)
     out = work_dir(spark, "cleaned-exports")
-    exports.write_text_files(exports.cleaned_file_lines(t.export_files, t.export_lines), out)
+    rows = exports.cleaned_raw_lines(t.export_files, t.export_lines).checkpoint()
+    exports.write_text_files(exports.cleaned_file_lines(t.export_files, t.export_lines, rows=rows), out)
     bad = exports.validate_exports(t.export_files, t.export_lines).filter(~F.col("ok"))
     bad.write.mode("append").parquet(out + "_rejected_files")
-    return exports.clean_raw_exports(t.export_files, t.export_lines)
+    return rows.select("file", "line_no", "unit", "time_iso", "value_text", "value")
 
 
 def load_cleaned_exports(spark, tables_dir):
