@@ -418,7 +418,8 @@ def stream_fleet_report(spark, tables_dir, as_of=None):
     store = Store(spark, tables_dir, root)
     now = run_as_of(spark, as_of)
     streaming_ingest.stream_fleet_report(table_stream(spark, tables_dir, "fetched_cells"), store, t.areas, now, ck)
-    return report.fleet_report(store.table("production"), store.table("units"), t.areas, now)
+    summary = streaming_ingest.latest_unit_summary(store)
+    return report.fleet_report_from_status(status.status_from_summary(summary, store.table("units")), t.areas, now)
 
 
 def stream_ingest_exports(spark, tables_dir):

@@ -51,6 +51,16 @@ def unit_summary(production: DataFrame, units: DataFrame,
                  F.count("value").alias("valued")))
 
 
+def merge_summaries(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Combine two per-unit summaries of disjoint readings (all parts are mergeable)."""
+    both = older.unionByName(newer)
+    return (both.groupBy("unit_id")
+            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+                 F.max_by("last_value", "last_ts").alias("last_value"),
+                 F.max("last_ok_ts").alias("last_ok_ts"),
+                 F.sum("readings").alias("readings"), F.sum("valued").alias("valued")))
+
+
 def unit_status(production: DataFrame, units: DataFrame,
                 ratio: float = config.LOW_RATIO,
                 tolerance_minutes: float = config.SILENCE_TOLERANCE_MINUTES) -> DataFrame:
@@ -60,7 +70,13 @@ def unit_status(production: DataFrame, units: DataFrame,
     ``low_now`` (low in the snapshot), ``low_latest`` (own newest row low) and
     ``missing`` (no row within the tolerance of ``area_ts``).
     """
-    summary = unit_summary(production, units, ratio)
+    return status_from_summary(unit_summary(production, units, ratio), units, ratio, tolerance_minutes)
+
+
+def status_from_summary(summary: DataFrame, units: DataFrame,
+                        ratio: float = config.LOW_RATIO,
+                        tolerance_minutes: float = config.SILENCE_TOLERANCE_MINUTES) -> DataFrame:
+    """Status flags from a per-unit summary (see :func:`unit_status`)."""
     per_unit = units.select(*UNIT_COLUMNS).join(summary, "unit_id", "left")
     area = Window.partitionBy("area_code")
     cutoff_micros = F.unix_micros(F.col("area_ts")) - F.lit(int(tolerance_minutes * 60_000_000))

@@ -20,7 +20,10 @@ from tests.conftest import data_root
 
 
 def _rows(df, cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    """Sorted rows; floats rounded, since summation order may differ between runs."""
+    def norm(v):
+        return round(v, 6) if isinstance(v, float) else v
+    return sorted(tuple(norm(r[c]) for c in cols) for r in df.collect())
 
 
 def _split_by(spark, df, order_col, parts, folder, name):
@@ -138,3 +141,30 @@ def test_landed_exports_read_back_as_cells(spark):
     orig = zoned(cells_ok, t.areas).filter(F.col("ts").isNotNull() & (F.col("value_raw") != ""))
     n_orig = orig.select("window_id", "pos", "ts").distinct().count()
     assert scanned.filter(F.col("value_raw").isNotNull()).count() == n_orig
+
+
+def test_report_stream_in_batches_equals_batch_report(spark):
+    import datetime as dt
+    from fleetpulse.plans import cycle
+    d = os.path.join(data_root(), "sf0.001")
+    t = Tables(spark, d)
+    as_of = dt.datetime(2024, 4, 2, tzinfo=dt.timezone.utc)
+    scratch = tempfile.mkdtemp(prefix="report-stream-")
+    parts = _split_by(spark, t.fetched_cells, "fetched_at", 3, scratch + "/parts", "fetched_cells")
+    landing, ck = scratch + "/landing", scratch + "/ck"
+    store = Store(spark, d, scratch + "/store")
+    _move_file(parts[0], landing, "a.parquet")
+    stream = lambda: table_stream(spark, landing, "fetched_cells", max_files=1, file_glob="*.parquet")
+    sing.stream_fleet_report(stream(), store, t.areas, as_of, ck)
+    for i, p in enumerate(parts[1:]):            # stopped, more files land, restarted
+        _move_file(p, landing, f"b{i}.parquet")
+    sing.stream_fleet_report(stream(), store, t.areas, as_of, ck)
+    from fleetpulse.operators import report
+    streamed = report.fleet_report_from_status(
+        status.status_from_summary(sing.latest_unit_summary(store), store.table("units")), t.areas, as_of)
+    batch_store = Store(spark, d, scratch + "/batch")
+    batch = cycle.ingest_then_report(batch_store, t.fetched_cells, t.areas, as_of)
+    cols = batch.columns
+    assert _rows(streamed, cols) == _rows(batch, cols)
+    outbox = store.side_table("outbox", cycle.OUTBOX_SCHEMA)
+    assert outbox.count() == outbox.select("area_code", "report_ts").distinct().count() > 0
