@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import bpe, line_dedup, mixing, quality, simhash, sort_dedup
+from fleetpulse.llm import bpe, line_dedup, mixing, quality, simhash, sort_dedup, token_counts
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,3 +53,9 @@ def word_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document."""
     return word_tokens(documents(spark, tables_dir))
+
+
+def piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of vocabulary pieces in every document."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(documents(spark, tables_dir), vocabulary)

@@ -17,6 +17,7 @@ from fleetpulse.llm.text import row_keys, rows_with_keys
 from fleetpulse.session import checkpoint_root
 
 MAX_LARGE_GROUPS = 100_000
+SPLITTER_CHARACTERS = 32    # of each sampled text; with its hash they place it, and whole texts never reach the driver
 
 
 def _groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -34,13 +35,14 @@ def _groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     large = rows.groupBy("hash").count().where(F.col("count") > piece_rows) \
         .select("hash", F.ceil(F.col("count") / piece_rows).alias("pieces"))
     dealt = rows.join(F.broadcast(large), "hash", "left").select(
-        "doc_id", "content", F.col("pieces").isNotNull().alias("split"),
+        "doc_id", "content", "hash", F.left("content", F.lit(SPLITTER_CHARACTERS)).alias("head"),
+        F.col("pieces").isNotNull().alias("split"),
         F.coalesce(F.expr("pmod(xxhash64(doc_id), pieces)"), F.lit(0)).alias("piece"))
 
     order = F.desc_nulls_last("doc_id") if keep == "largest" else F.asc_nulls_last("doc_id")
-    neighbours = Window.partitionBy("content", "piece")
+    neighbours = Window.partitionBy("head", "hash", "piece", "content")
     whole = neighbours.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    found = dealt.repartitionByRange("content", "piece").select(
+    found = dealt.repartitionByRange("head", "hash", "piece").select(
         "doc_id", "split", *row_keys(F.col("doc_id"), F.col("content")),
         F.row_number().over(neighbours.orderBy(order)).alias("place"),
         F.first("doc_id").over(whole).alias("keep_id"), F.count(F.lit(1)).over(whole).alias("group_size"),
