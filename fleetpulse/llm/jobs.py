@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import bpe, line_dedup, mixing, quality, simhash, sort_dedup, token_counts
+from fleetpulse.llm import bpe, class_lm, line_dedup, mixing, quality, simhash, sort_dedup, token_counts
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,3 +59,9 @@ def piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of vocabulary pieces in every document."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_counts.count_tokens(documents(spark, tables_dir), vocabulary)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model that one seventh of them, by id, isn't part of."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return class_lm.score_texts(documents(spark, tables_dir), held_out)
