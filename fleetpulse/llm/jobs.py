@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import bpe, class_lm, line_dedup, mixing, quality, simhash, sort_dedup, token_counts
+from fleetpulse.llm import (bpe, class_lm, line_dedup, mixing, quality, repeated_bytes, simhash,
+                            sort_dedup, token_counts)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,3 +66,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under a model that one seventh of them, by id, isn't part of."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return class_lm.score_texts(documents(spark, tables_dir), held_out)
+
+
+def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur twice in the corpus."""
+    found = repeated_bytes.remove_repeated_bytes(documents(spark, tables_dir), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
