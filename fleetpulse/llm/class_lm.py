@@ -24,7 +24,7 @@ from fleetpulse.llm.text import lower_ascii, row_keys, words
 from fleetpulse.session import checkpoint_root
 
 END = ""                    # follows the last word of a text and comes before the first
-FREQUENT_WORDS = 50_000     # that tasks hold with count and class
+FREQUENT_WORDS = 150_000    # that tasks hold with count and class
 CLUSTERED_WORDS = 500
 CLASSES = 32
 SMOOTHING = 50.0            # imagined class bigrams per class, spread like single classes
@@ -41,6 +41,22 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select(F.explode(tokens).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The words above a count that at most ``most`` words reach.
+
+    The count is found from a histogram in steps of a sixteenth of a doubling,
+    so no task has to send its own candidates to the driver.
+    """
+    step = F.floor(F.log2("n") * 16)
+    total, least = 0, 0
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        total += row["count"]
+        if total > most:
+            least = row["step"] + 1
+            break
+    return counts.where(step >= least)
+
+
 def follow_counts(texts: DataFrame, item_of: dict[bytes, int], n_items: int) -> np.ndarray:
     """How often item j follows item i in the texts; words without an item are the last one."""
     shared = texts.sparkSession.sparkContext.broadcast(item_of)
@@ -133,7 +149,8 @@ def train(texts: DataFrame, counts: DataFrame, frequent: int = FREQUENT_WORDS, c
     """The model from the training texts and their ``word_counts``."""
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words"),
                        F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
-    head = counts.where((F.col("n") > 1) & (F.col("word") != END)).orderBy(F.desc("n"), "word").limit(frequent).toPandas()
+    head = most_frequent(counts.where((F.col("n") > 1) & (F.col("word") != END)), frequent).toPandas() \
+        .sort_values(["n", "word"], ascending=[False, True])
     ends = counts.where(F.col("word") == END).toPandas()
     head = pd.concat([head, ends if len(ends) else pd.DataFrame({"word": [END], "n": [0]})], ignore_index=True)
     n = head["n"].to_numpy(np.int64)
@@ -190,12 +207,12 @@ def score_frequent(docs: DataFrame, model: ClassModel) -> DataFrame:
                 # no word holds a space, so this one joins nothing and spreads evenly
                 yield a, b, row_id, held_out, f" {a}", 0, len(at), int(known[at].sum()), base[at].sum(), total
                 for word, times in Counter(tokens[i] for i in np.flatnonzero(at[:-1] == rare)).items():
-                    yield a, b, row_id, held_out, word.decode("utf-8", "replace"), times, None, 0, 0.0, 0.0
+                    yield a, b, None, None, word.decode("utf-8", "replace"), times, None, 0, 0.0, 0.0
 
         for frame in frames:
             for start in range(0, len(frame), 500):
                 out = pd.DataFrame(rows(frame.iloc[start:start + 500]), columns=[p.split()[0] for p in PARTS.split(", ")])
-                yield out.astype({"doc_id": "Int64", "n_tokens": "Int64"})
+                yield out.astype({"doc_id": "Int64", "n_tokens": "Int64", "held_out": "boolean"})
 
     return docs.mapInPandas(score, PARTS)
 
@@ -228,7 +245,7 @@ def score_texts(docs: DataFrame, held_out: Column | None = None, id_col: str = "
         (F.col("score") + times * model.rare_emission(F.col("n"))).alias("score"))
     # rows that repeat in the input share their keys: add up, divide and repeat
     sums = parts.groupBy("key_a", "key_b").agg(
-        F.first("doc_id").alias("doc_id"), F.first("held_out").alias("held_out"), F.count("n_tokens").alias("rows"),
+        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.count("n_tokens").alias("rows"),
         *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
     whole = lambda c: (F.col(c) / F.col("rows")).cast("long").alias(c)
     return sums.select(
