@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_CHUNKS = 400_000     # per Python worker; the cache starts again when it is full
+CACHED_CHUNKS = 800_000     # per Python worker; the cache starts again when it is full
 CACHED_PAIRS = 1_000_000
 
 
@@ -120,7 +121,7 @@ class TextEncoder:
         self.normalise, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.chunks: dict[str, np.ndarray] = {}
+        self.chunks: dict[str, bytes] = {}
 
     def _words(self, chunk: str) -> list[str | int]:
         parts = self.special_pattern.split(chunk) if self.special_pattern else [chunk]
@@ -137,11 +138,11 @@ class TextEncoder:
         split = [(t or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         if len(self.chunks) > CACHED_CHUNKS:
             self.chunks.clear()
-        new = {chunk: self._words(chunk) for chunk in set().union(*split) - self.chunks.keys()}
+        new = {chunk: self._words(chunk) for chunk in set().union(*split) if chunk not in self.chunks}
         ids = self.pieces.encode({w for words in new.values() for w in words if isinstance(w, str)})
         for chunk, words in new.items():
-            self.chunks[chunk] = np.array([i for w in words for i in ([w] if isinstance(w, int) else ids[w])], np.int32)
-        return [np.concatenate([self.chunks[c] for c in chunks]) for chunks in split]
+            self.chunks[chunk] = array("i", [i for w in words for i in ([w] if isinstance(w, int) else ids[w])]).tobytes()
+        return [np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), np.int32) for chunks in split]
 
 
 _encoders: dict[int, TextEncoder] = {}
