@@ -35,13 +35,13 @@ class WordPieces:
             pair = vocab[left], vocab[right]
             self.rank[pair] = rank
             self.made_of.setdefault(vocab[left + right], (*pair, rank))
-        self.longest = max(map(len, vocab), default=0)
         self.apart: dict[tuple[int, int], bool] = {}
         whole = {t for t in vocab.values() if t not in self.made_of}
         for token, (left, right, rank) in self.made_of.items():  # parts come before what they make
             if left in whole and right in whole and self._no_merge_between(left, right, rank):
                 whole.add(token)
         self.usable = {piece: token for piece, token in vocab.items() if token in whole}
+        self.beginnings = {piece[:n] for piece in self.usable for n in range(len(piece) + 1)} | {""}
 
     def _no_merge_between(self, left: int, right: int, before: float) -> bool:
         """Whether no merge across the border of two neighbours comes earlier than ``before``.
@@ -70,43 +70,59 @@ class WordPieces:
             known = self.apart[left, right] = self._no_merge_between(left, right, float("inf"))
         return known
 
-    def _last_token(self, path: str, end: int, last: list[tuple[int, int]], suffix: str) -> tuple[int, int]:
-        """The token that ends the encoding of ``path[:end]`` and where it starts."""
-        for start in range(max(0, end - self.longest), end):
-            token = self.usable.get(path[start:end] + suffix)
+    def _last_token(self, word: str, end: int, last: list[tuple[int, int, int]], suffix: str = "") -> tuple[int, int, int]:
+        """The token that ends the encoding of ``word[:end]``, where it starts, and where the
+        longest beginning of a piece that ends here starts: no later token can start before that."""
+        reach = last[end - 1][2]
+        while word[reach:end] not in self.beginnings:
+            reach += 1
+        for start in range(reach, end):
+            token = self.usable.get(word[start:end] + suffix)
             if token is not None and (start == 0 or self._stay_apart(last[start][0], token)):
-                return token, start
-        raise ValueError(f"the vocabulary has no symbol for the end of {path[:end]!r}")
+                return token, start, reach
+        raise ValueError(f"the vocabulary has no symbol for the end of {word[:end]!r}")
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
         """Token ids of each distinct word, given in the vocabulary's byte alphabet."""
-        root: dict = {}
-        for word in words:
-            node = root
-            for letter in word:
-                node = node.setdefault(letter, {})
-            node[""] = word
         found: dict[str, list[int]] = {}
-        last: list[tuple[int, int]] = [(-1, 0)]     # by length of the prefix on the current path
-        todo = [(letter, child, 1, "") for letter, child in root.items() if letter]
+        last: list[tuple[int, int, int]] = [(-1, 0, 0)]     # by length of the prefix on the current path
+        todo = [("", _trie(words))]
         while todo:
-            letter, node, depth, before = todo.pop()
-            path = before + letter
-            del last[depth:]
-            word = node.get("")
-            if word is not None:
-                token, start = self._last_token(path, depth, last, self.word_end)
+            path, node = todo.pop()
+            depth = len(path)
+            if path:
+                del last[depth:]
+                last.append(self._last_token(path, depth, last))
+            for letter, below in node.items():
+                if isinstance(below, dict):
+                    todo.append((path + letter, below))
+                    continue
+                del last[depth + 1:]
+                for end in range(depth + 1, len(below)):
+                    last.append(self._last_token(below, end, last))
+                token, start, _ = self._last_token(below, len(below), last, self.word_end)
                 ids = [token]
                 while start:
-                    token, start = last[start]
+                    token, start, _ = last[start]
                     ids.append(token)
-                found[word] = ids[::-1]
-            if len(node) > (word is not None):
-                last.append(self._last_token(path, depth, last, ""))
-                todo += [(x, child, depth + 1, path) for x, child in node.items() if x]
+                found[below] = ids[::-1]
         return found
 
 
+def _trie(words: Iterable[str]) -> dict:
+    """Nodes by letter; a word is a leaf where no other one shares its path, or under "" where it ends."""
+    root: dict = {}
+    for word in words:
+        node, depth = root, 0
+        while (below := node.get(word[depth:depth + 1])) is not None:
+            depth += 1
+            if isinstance(below, str):
+                below = node[word[depth - 1]] = {below[depth:depth + 1]: below}
+            node = below
+        node[word[depth:depth + 1]] = word
+    return root
+
+
 class TextEncoder:
     """Texts to token ids with a tokenizer file's own normalisation, splitting and special tokens."""
 
@@ -121,6 +137,8 @@ class TextEncoder:
         self.normalise, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        self.special_ids: dict[str | int, bytes] = {i: array("i", [i]).tobytes() for i in self.special.values()}
+        self.ids = self.special_ids.copy()      # of words, which many chunks share
         self.chunks: dict[str, bytes] = {}
 
     def _words(self, chunk: str) -> list[str | int]:
@@ -138,10 +156,12 @@ class TextEncoder:
         split = [(t or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         if len(self.chunks) > CACHED_CHUNKS:
             self.chunks.clear()
+            self.ids = self.special_ids.copy()
         new = {chunk: self._words(chunk) for chunk in set().union(*split) if chunk not in self.chunks}
-        ids = self.pieces.encode({w for words in new.values() for w in words if isinstance(w, str)})
+        found = self.pieces.encode({w for words in new.values() for w in words if w not in self.ids})
+        self.ids.update((word, array("i", ids).tobytes()) for word, ids in found.items())
         for chunk, words in new.items():
-            self.chunks[chunk] = array("i", [i for w in words for i in ([w] if isinstance(w, int) else ids[w])]).tobytes()
+            self.chunks[chunk] = self.ids[words[0]] if len(words) == 1 else b"".join([self.ids[w] for w in words])
         return [np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), np.int32) for chunks in split]
 
 
@@ -176,7 +196,9 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_co
         encoder = _encoder(definition.value)
         return pd.Series([x for at in range(0, len(texts), batch) for x in encoder.encode(texts.iloc[at:at + batch])], dtype=object)
 
-    return docs.withColumn(ids_col, F.pandas_udf(ids, "array<int>")(docs[text_col]))
+    # or else the optimizer would encode the texts again for every use of the ids
+    once = F.pandas_udf(ids, "array<int>").asNondeterministic()
+    return docs.withColumn(ids_col, once(docs[text_col]))
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
