@@ -64,6 +64,11 @@ def offset_text(ts, zone) -> Column:
                     F.lpad(((a % 3600) / 60).cast("long").cast("string"), 2, "0"))
 
 
+def offset_suffix(ts, zone) -> Column:
+    """The offset as exports write it: +HH:MM, or Z when it is zero."""
+    return F.regexp_replace(offset_text(ts, zone), r"^\+00:00$", "Z")
+
+
 def format_local(ts, zone, pattern: str = "yyyy-MM-dd'T'HH:mm:ss") -> Column:
     """Wall time of the instant in the zone, without offset."""
     return F.date_format(local_wall(ts, zone), pattern)

@@ -33,6 +33,15 @@ def is_consumption(metric) -> Column:
     return F.lower(F.trim(_col(metric))) == F.lit(config.CONSUMPTION_METRIC)
 
 
+def plain_decimal(value: Column) -> Column:
+    """Shortest decimal text that reads back, without exponent and with '.0' when
+    whole; null when the value is null or not finite."""
+    text = value.cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != float("inf"))
+    return F.when(finite, F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text))
+
+
 def signed_mw(value, metric) -> Column:
     """Consumption channels are sent positive; store them negative. -0 becomes 0."""
     v = _col(value)

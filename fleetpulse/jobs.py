@@ -2,8 +2,10 @@
 
 A job reads the Parquet tables it needs from ``tables_dir`` with their
 declared schemas, runs one operator chain and returns a lazy DataFrame.
-Jobs that write (ingest, publish, save state) write under a new folder of
-the shared checkpoint location, never into ``tables_dir``.
+Jobs that write (ingest, publish, save state) never write into ``tables_dir``
+but into a store layered over it: the lasting one that the setting
+``fleetpulse.store.dir`` names, which later runs continue from, or else a new
+folder of the shared checkpoint location.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from fleetpulse.operators import approx, cells, coverage, exports, report, state
 from fleetpulse.plans import cycle, ingest
 from fleetpulse.session import run_as_of, work_dir
 from fleetpulse.sources import provider
-from fleetpulse.sources.store import Store, next_ids
-from fleetpulse.sources.tables import Tables
+from fleetpulse.sources.store import Store
+from fleetpulse.sources.tables import SCHEMAS, Tables
 from fleetpulse.streaming import ingest as streaming_ingest
 from fleetpulse.streaming import stateful
 from fleetpulse.streaming.sources import table_stream
@@ -206,7 +208,11 @@ def approx_fetch_delay_quantiles(spark, tables_dir):
 
 
 def _store(spark, tables_dir, purpose):
-    return Store(spark, tables_dir, work_dir(spark, purpose))
+    return Store(spark, tables_dir, _store_root(spark, purpose))
+
+
+def _store_root(spark, purpose):
+    return spark.conf.get("fleetpulse.store.dir", None) or work_dir(spark, purpose)
 
 
 def register_new_units(spark, tables_dir):
@@ -292,11 +298,7 @@ def track_low_unit_changes(spark, tables_dir, as_of=None):
     """Changes of each area's low set since its last save; the current set is saved to a new store part."""
     t = _tables(spark, tables_dir)
     store = _store(spark, tables_dir, "low-state")
-    current = state.current_low_set(t.production, t.units).checkpoint()
-    changes = state.low_set_changes(current, state.previous_low_state(t.low_state)).checkpoint()
-    first_id = next_ids(t.low_state, "state_id")
-    store.append("low_state", state.state_rows(current, t.areas, run_as_of(spark, as_of), first_id))
-    return changes
+    return cycle.save_low_state(store, t.areas, run_as_of(spark, as_of))
 
 
 def approx_reporting_units_daily(spark, tables_dir):
@@ -327,7 +329,7 @@ def publish_fleet_messages(spark, tables_dir, as_of=None):
     """Render each area's report message and add it once to a new store's outbox."""
     t = _tables(spark, tables_dir)
     store = _store(spark, tables_dir, "publish")
-    st = status.unit_status(t.production, t.units).checkpoint()
+    st = status.unit_status(store.table("production"), store.table("units"))
     rep = report.fleet_report_from_status(st, t.areas, run_as_of(spark, as_of))
     messages = report.render_messages(rep, st, t.areas).checkpoint()
     cycle.publish_messages(store, messages)
@@ -338,8 +340,9 @@ def plan_fetch_windows(spark, tables_dir, as_of=None):
     """Next HIST and NORM requests per area, appended to a new store's fetch windows."""
     t = _tables(spark, tables_dir)
     now = run_as_of(spark, as_of)
-    plan = coverage.plan_fetch_windows(t.production, t.units, t.areas, now).checkpoint()
-    cycle.append_planned_windows(_store(spark, tables_dir, "plan"), plan, now)
+    store = _store(spark, tables_dir, "plan")
+    plan = coverage.plan_fetch_windows(store.table("production"), store.table("units"), t.areas, now).checkpoint()
+    cycle.append_planned_windows(store, plan, now)
     return plan
 
 
@@ -355,20 +358,22 @@ def land_fetched_exports(spark, tables_dir):
 
 
 def write_clean_export(spark, tables_dir):
-    """Export each area's stored readings as a cleaned wide CSV; return each file's shape."""
+    """Write each area's stored readings as a cleaned wide CSV; return its numbered lines."""
     t = _tables(spark, tables_dir)
     out = work_dir(spark, "clean-export")
     lines = exports.area_clean_export_lines(t.production, t.units, t.areas).checkpoint()
     exports.write_text_files(lines, out)
-    return lines.groupBy("area_code", F.col("out_file").alias("file")).agg(
-        F.count(F.lit(1)).alias("lines"))
+    return lines.select("area_code", F.col("line_no").cast("int").alias("line_no"), "line")
 
 
 def fetch_generation(spark, tables_dir, as_of=None):
-    """Answer every valid fetch window from the recorded provider deliveries."""
+    """Answer every valid fetch window from the recorded provider deliveries; store and return the cells."""
     t = _tables(spark, tables_dir)
-    return provider.fetch_generation(t.fetch_windows, provider.ArchiveProvider(t.fetched_cells, t.areas),
-                                     run_as_of(spark, as_of))
+    store = _store(spark, tables_dir, "fetch")
+    cells = provider.fetch_generation(t.fetch_windows, provider.ArchiveProvider(t.fetched_cells, t.areas),
+                                      run_as_of(spark, as_of)).checkpoint()
+    store.append_absent("fetched_cells", cells, SCHEMAS["fetched_cells"], ["cell_id"])
+    return cells
 
 
 def ingest_then_report(spark, tables_dir, as_of=None):
@@ -389,8 +394,8 @@ def hourly_monitoring_cycle(spark, tables_dir, as_of=None):
 # ------------------------------------------------------------- streaming
 
 def _stream_dirs(spark, purpose):
-    root = work_dir(spark, purpose)
-    return root, root + "/_checkpoint"
+    root = _store_root(spark, purpose)
+    return root, f"{root}/_checkpoints/{purpose}"
 
 
 def stream_ingest_cells(spark, tables_dir):
@@ -436,16 +441,16 @@ def stream_low_transitions(spark, tables_dir):
     """Stream stored readings in arrival order; return every low-set transition."""
     t = _tables(spark, tables_dir)
     root, ck = _stream_dirs(spark, "stream-low")
-    stateful.stream_low_transitions(table_stream(spark, tables_dir, "production"), t.units, root + "/out", ck)
-    return stateful.read_sink(spark, root + "/out", stateful.TRANSITION_SCHEMA)
+    stateful.stream_low_transitions(table_stream(spark, tables_dir, "production"), t.units, root + "/low_transitions", ck)
+    return stateful.read_sink(spark, root + "/low_transitions", stateful.TRANSITION_SCHEMA)
 
 
 def stream_area_hourly_output(spark, tables_dir):
     """Stream stored readings into running hourly output per area; return the current figures."""
     t = _tables(spark, tables_dir)
     root, ck = _stream_dirs(spark, "stream-hourly")
-    stateful.stream_area_hourly_output(table_stream(spark, tables_dir, "production"), t.units, root + "/out", ck)
-    return stateful.hourly_output_table(spark, root + "/out")
+    stateful.stream_area_hourly_output(table_stream(spark, tables_dir, "production"), t.units, root + "/hourly_output", ck)
+    return stateful.hourly_output_table(spark, root + "/hourly_output")
 
 
 def low_output_episodes(spark, tables_dir):
@@ -456,3 +461,19 @@ def low_output_episodes(spark, tables_dir):
 def area_daily_energy(spark, tables_dir):
     t = _tables(spark, tables_dir)
     return status.area_daily_energy(t.production, t.units)
+
+
+def named_unit_latest(spark, tables_dir, names: list[str] | None = None):
+    """Latest stored output of the units called ``names``, by default those that the areas' reports watch."""
+    t = _tables(spark, tables_dir)
+    asked = (t.areas.select(F.col("focus_unit").alias("name")).filter(F.col("name").isNotNull()) if names is None
+             else spark.createDataFrame([(n,) for n in names], "name STRING"))
+    return status.named_unit_latest(t.production, t.units, asked)
+
+
+def estimate_missing_capacities(spark, tables_dir):
+    """Capacity estimates for units registered without one; the completed registry is written beside them."""
+    t = _tables(spark, tables_dir)
+    estimates = status.estimate_missing_capacities(t.production, t.units).checkpoint()
+    status.with_estimated_capacities(t.units, estimates).write.parquet(work_dir(spark, "estimated-units"))
+    return estimates

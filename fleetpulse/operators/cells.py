@@ -19,7 +19,7 @@ from fleetpulse.functions.values import is_blank, is_kind, parse_mw, signed_mw
 from fleetpulse.operators.joins import broadcast_if_small
 from fleetpulse.operators.ranking import global_rank
 
-CHOSEN_FIELDS = ["pos", "cell_id", "value_raw", "metric", "fetched_at", "area_code"]
+CHOSEN_FIELDS = ["pos", "cell_id", "value_raw", "metric", "fetched_at", "area_code", "time_raw"]
 
 
 def zoned(cells: DataFrame, areas: DataFrame) -> DataFrame:
@@ -69,8 +69,7 @@ def quarantine_bad_cells(cells: DataFrame, areas: DataFrame, kind: str = config.
     bad_time = (c.filter(F.col("ts").isNull())
                 .select("cell_id", "window_id", "unit", "time_raw", "value_raw", F.lit("bad time").alias("reason")))
     chosen = chosen if chosen is not None else chosen_cells(cells, areas, kind)
-    bad_value = (chosen.filter(F.col("value").isNull()).select("cell_id")
-                 .join(cells.select("cell_id", "window_id", "unit", "time_raw", "value_raw"), "cell_id", "inner")
+    bad_value = (chosen.filter(F.col("value").isNull())
                  .select("cell_id", "window_id", "unit", "time_raw", "value_raw", F.lit("bad value").alias("reason")))
     return bad_time.unionByName(bad_value)
 
@@ -120,19 +119,6 @@ def time_bounds(df: DataFrame, ts: str = "ts"):
     return row["lo"], row["hi"]
 
 
-def absent_from(readings: DataFrame, production: DataFrame) -> DataFrame:
-    """Readings whose (unit_id, ts) is not stored yet.
-
-    The stored side is first limited to the batch's time range, which Parquet
-    statistics and the store's day partitions turn into skipped files.
-    """
-    lo, hi = time_bounds(readings)
-    if lo is None:
-        return readings.limit(0)
-    stored = production.select("unit_id", "ts").filter(F.col("ts").between(F.lit(lo), F.lit(hi)))
-    return readings.join(stored, ["unit_id", "ts"], "left_anti")
-
-
 def delivery_conflicts(cells: DataFrame, areas: DataFrame, kind: str = config.DEFAULT_KIND) -> DataFrame:
     """Unit hours delivered with two or more distinct values, and the value kept."""
     c = chosen_cells(cells, areas, kind).filter(F.col("value").isNotNull())

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fleetpulse import config
 from fleetpulse.functions.thresholds import at_or_above, is_low, pct_of_nominal
 from fleetpulse.functions.times import days_between, format_local, hour_floor, utc_day
+from fleetpulse.session import checkpoint_root
 
 UNIT_COLUMNS = ["unit_id", "name", "area_code", "nominal", "installation_date"]
 
@@ -76,12 +77,16 @@ def unit_status(production: DataFrame, units: DataFrame,
 def status_from_summary(summary: DataFrame, units: DataFrame,
                         ratio: float = config.LOW_RATIO,
                         tolerance_minutes: float = config.SILENCE_TOLERANCE_MINUTES) -> DataFrame:
-    """Status flags from a per-unit summary (see :func:`unit_status`)."""
-    per_unit = units.select(*UNIT_COLUMNS).join(summary, "unit_id", "left")
-    area = Window.partitionBy("area_code")
+    """Status flags from a per-unit summary (see :func:`unit_status`).
+
+    The registry-sized table is materialized, so whatever is derived from the
+    result reads the readings once.
+    """
+    checkpoint_root(units.sparkSession)
+    per_unit = units.select(*UNIT_COLUMNS).join(summary, "unit_id", "left").checkpoint()
+    newest = per_unit.groupBy(F.col("area_code").alias("area")).agg(F.max("last_ts").alias("area_ts"))
     cutoff_micros = F.unix_micros(F.col("area_ts")) - F.lit(int(tolerance_minutes * 60_000_000))
-    return (per_unit
-            .withColumn("area_ts", F.max("last_ts").over(area))
+    return (per_unit.join(newest, F.col("area_code").eqNullSafe(F.col("area")), "left").drop("area")
             .withColumn("in_snapshot", F.coalesce(F.col("last_ts") == F.col("area_ts"), F.lit(False)))
             .withColumn("low_latest", F.col("last_ts").isNotNull() & is_low("last_value", "nominal", ratio))
             .withColumn("low_now", F.col("in_snapshot") & F.col("low_latest"))
@@ -148,11 +153,36 @@ def unit_latest_reading(production: DataFrame) -> DataFrame:
             .agg(F.max("ts").alias("last_ts"), F.max_by("value", "ts").alias("value")))
 
 
-def unit_latest_value(production: DataFrame, units: DataFrame, name: str) -> DataFrame:
-    """Newest reading of the unit called ``name``, however old (no row when it never reported)."""
-    unit = units.filter(F.col("name") == name).select("unit_id", "name")
-    rows = production.join(unit, "unit_id", "inner")
-    return rows.groupBy("name").agg(F.max("ts").alias("last_ts"), F.max_by("value", "ts").alias("value"))
+def named_unit_latest(production: DataFrame, units: DataFrame, names: DataFrame) -> DataFrame:
+    """Newest reading, however old, of each distinct ``name`` in ``names``; nulls when there is none."""
+    asked = names.select("name").distinct().join(units.select("name", "unit_id"), "name", "left")
+    latest = unit_latest_reading(production.join(asked.select("unit_id"), "unit_id", "left_semi"))
+    return asked.join(latest, "unit_id", "left").select("name", "last_ts", "value")
+
+
+def estimate_missing_capacities(production: DataFrame, units: DataFrame,
+                                ratio: float = config.LOW_RATIO) -> DataFrame:
+    """Units without a capacity, with their greatest finite output as an estimate of it.
+
+    The estimate is null unless it is above 0; ``is_low`` judges the newest
+    reading against it.
+    """
+    unknown = units.filter(F.col("nominal").isNull() | ~(F.col("nominal") > 0)).select("unit_id", "name", "area_code")
+    finite = ~F.isnan("value") & (F.abs("value") != float("inf"))
+    seen = (production.join(unknown.select("unit_id"), "unit_id", "left_semi").groupBy("unit_id")
+            .agg(F.max(F.when(finite, F.col("value"))).alias("top"), F.max("ts").alias("last_ts"),
+                 F.max_by("value", "ts").alias("last_value")))
+    estimate = F.when(F.col("top") > 0, F.col("top"))
+    return (unknown.join(seen, "unit_id", "left")
+            .select("unit_id", "name", "area_code", estimate.alias("estimated_nominal"), "last_ts", "last_value",
+                    F.coalesce(F.col("last_value") < F.lit(ratio) * estimate, F.lit(False)).alias("is_low")))
+
+
+def with_estimated_capacities(units: DataFrame, estimates: DataFrame) -> DataFrame:
+    """The registry with estimates in place of missing capacities, all else unchanged."""
+    known = estimates.select("unit_id", "estimated_nominal")
+    return (units.join(known, "unit_id", "left")
+            .withColumn("nominal", F.coalesce("estimated_nominal", "nominal")).select(*units.columns))
 
 
 def unit_time_bounds(production: DataFrame) -> DataFrame:

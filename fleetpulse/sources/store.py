@@ -66,8 +66,9 @@ class Store:
     def high_water(self, name: str, column: str) -> int:
         """Largest ``column`` of a table, from this store's id log when present.
 
-        Every append records its largest id in a small side table, so the
-        next append reads that log instead of scanning the whole column;
+        Every append first reserves its ids by logging the largest one in a
+        small side table: a load that stops half-way leaves a gap, never ids
+        that are given twice. The next append reads that log instead of scanning the whole column;
         only the first append of a store scans the base table once.
         """
         log = self.part_path(f"_ids/{name}")
@@ -124,6 +125,12 @@ class Store:
         """Append to a table of this store only (quarantine, outbox, rejected files)."""
         rows.write.mode("append").parquet(self.part_path(name))
 
+    def append_absent(self, name: str, rows: DataFrame, schema: str, keys: list[str]) -> None:
+        """Append to a table of this store only the rows whose ``keys`` it doesn't hold yet."""
+        if path_exists(self.spark, self.part_path(name)):
+            rows = rows.join(self.side_table(name, schema).select(*keys).distinct(), keys, "left_anti")
+        self.append_side_table(name, rows)
+
     def side_table(self, name: str, schema: str) -> DataFrame:
         path = self.part_path(name)
         if not path_exists(self.spark, path):

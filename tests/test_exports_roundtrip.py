@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.values import plain_decimal
 from fleetpulse.operators import exports
 from fleetpulse.plans.ingest import export_candidates
 from fleetpulse.sources.tables import Tables
@@ -15,7 +16,7 @@ from tests.conftest import data_root
 def test_store_clean_export_round_trip(spark):
     t = Tables(spark, os.path.join(data_root(), "sf0.001"))
     out = exports.area_clean_export_lines(t.production, t.units, t.areas)
-    lines = out.select(F.col("out_file").alias("file"), (F.col("line_no") + 1).alias("line_no"), "line")
+    lines = out.select(F.col("out_file").alias("file"), "line_no", "line")
     files = (out.select(F.col("out_file").alias("file"), "area_code").distinct()
              .withColumn("modified_at", F.current_timestamp()).withColumn("size_bytes", F.lit(0).cast("bigint")))
     cands, names, rejected = export_candidates(files, lines, t.areas, kinds=("cleaned",))
@@ -25,8 +26,7 @@ def test_store_clean_export_round_trip(spark):
     stored = sorted((r["name"], r["ts"], r["value"]) for r in
                     t.production.filter(finite).join(t.units.select("unit_id", "name"), "unit_id").collect())
     assert back == stored
-    bad = {r["value_raw"] for r in cands.filter(F.col("reason").isNotNull()).collect()}
-    assert bad <= {"Infinity", "-Infinity"}
+    assert cands.filter(F.col("reason").isNotNull()).count() == 0
 
 
 def test_raw_export_cleaning_writes_sorted_header(spark):
@@ -39,3 +39,20 @@ def test_raw_export_cleaning_writes_sorted_header(spark):
     body = out.filter(F.col("line_no") > 0).collect()
     widths = {r["out_file"]: len(r["line"].split(",")) for r in out.filter(F.col("line_no") == 0).collect()}
     assert all(len(r["line"].split(",")) == widths[r["out_file"]] for r in body)
+
+
+def test_exports_lie_in_area_folders_and_read_back_in_order(spark, scratch):
+    lines = spark.createDataFrame([("land/A1/x_output.csv", n, f"line {n}") for n in (3, 1, 2)],
+                                  "out_file string, line_no int, line string")
+    exports.write_text_files(lines, scratch + "/out")
+    folder = os.path.join(scratch, "out", "area_code=A1", "file=x_output.csv")
+    part, = [f for f in os.listdir(folder) if f.startswith("part-")]
+    with open(os.path.join(folder, part), encoding="utf-8") as file:
+        assert file.read().splitlines() == ["line 1", "line 2", "line 3"]
+
+
+def test_plain_decimals(spark):
+    values = [0.0, 12.0, 0.1, 0.0005, -0.00012, 12345678.0, 123456789.25, float("inf"), float("nan"), None]
+    got = spark.createDataFrame([(v,) for v in values], "v double").select(plain_decimal(F.col("v"))).collect()
+    assert [r[0] for r in got] == ["0.0", "12.0", "0.1", "0.0005", "-0.00012", "12345678.0", "123456789.25",
+                                   None, None, None]
