@@ -1,16 +1,18 @@
 """Repeated passages of whole lines, found by winnowing over line hashes.
 
 From every line on, a window takes lines until it holds ``window_words``
-words. The smallest line hash of a window is its fingerprint, so any passage
-of that many words that occurs twice is certain to share a fingerprint. Where
-fingerprints repeat, the windows around them are compared in whole; matching
-windows next to each other extend a match in both directions. All but the
-first occurrence goes.
+words. Where a line ends none of these, a window back from it does the same.
+The smallest line hash of a window is its fingerprint, so any passage of that
+many words that occurs twice is certain to share a fingerprint. Where
+fingerprints repeat, the windows around them are compared in whole. Every line
+of a repeated passage lies in a window inside it, so matching windows together
+extend a match to both ends of the passage, whichever earlier occurrence has
+them. All but the first occurrence goes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -23,7 +25,7 @@ def line_windows(docs: DataFrame, window_words: int) -> DataFrame:
 
     ``start`` and ``end`` are line numbers from 0. Lines without words are
     left out of hashes and comparisons. A window has at most ``window_words``
-    lines, so its content stays small.
+    lines, so its content stays small, and a line has at most two windows.
     """
     lines = docs.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line")) \
         .where(has_word(F.col("line")))
@@ -34,13 +36,22 @@ def line_windows(docs: DataFrame, window_words: int) -> DataFrame:
     placed = counted.repartition("doc_id", "text_hash").groupBy("doc_id", "text_hash", "line_no") \
         .agg(F.first("hash").alias("hash"), F.first("words").alias("words"))
     doc = Window.partitionBy("doc_id", "text_hash")
-    before = F.sum("words").over(doc.orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)) - F.col("words")
-    window = doc.orderBy("before").rangeBetween(0, window_words - 1)
-    return placed.withColumn("before", before).select(
-        "doc_id", "text_hash", F.col("line_no").alias("start"), F.max("line_no").over(window).alias("end"),
-        F.min("hash").over(window).alias("fingerprint"),
-        F.xxhash64(F.collect_list("hash").over(window)).alias("content"),
-        F.sum("words").over(window).alias("words")).where(F.col("words") >= window_words).drop("words")
+    upto = F.sum("words").over(doc.orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0))
+
+    def run(window: Window, besides: Column) -> Column:
+        return F.struct(
+            F.min("line_no").over(window).alias("start"), F.max("line_no").over(window).alias("end"),
+            F.min("hash").over(window).alias("fingerprint"),
+            F.xxhash64(F.collect_list("hash").over(window)).alias("content"),
+            (F.sum("words").over(window) - besides).alias("enough"))
+
+    onwards = run(doc.orderBy("before").rangeBetween(0, window_words - 1), F.lit(0))
+    # full without its last line, or else it is the window from its first line on
+    back = run(doc.orderBy("upto").rangeBetween(1 - window_words, 0), F.col("words"))
+    runs = placed.withColumn("upto", upto).withColumn("before", F.col("upto") - F.col("words")) \
+        .select("doc_id", "text_hash", F.array(onwards, back).alias("runs"))
+    return runs.select("doc_id", "text_hash", F.inline(F.filter("runs", lambda r: r["enough"] >= window_words))) \
+        .drop("enough")
 
 
 def remove_repeated_lines(docs: DataFrame, window_words: int = 50, id_col: str = "doc_id",

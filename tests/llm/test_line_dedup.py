@@ -26,7 +26,6 @@ def expected(rows, least):
                     if run in seen:
                         gone |= set(range(spoken[s], spoken[e] + 1))
                     seen.add(run)
-                    break
         out[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
     return out
 
@@ -41,6 +40,13 @@ def test_matches_a_plain_search(spark):
     assert any(r.n_removed for r in got.values())
 
 
+def test_last_short_line_of_a_repeated_passage_goes(spark):
+    long, short = invented(1, 60), invented(2, 20)
+    rows = [(1, f"{long}\nfirst"), (2, f"{long}\n{short}\nsecond"), (3, f"{long}\n\n{short}\nthird")]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: f"{short}\nsecond", 3: "third"}
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     got = remove_repeated_lines(clashing(frame(spark, rows)))
