@@ -3,10 +3,11 @@
     P(word | previous word) = P(class | previous class) * P(word | class)
 
 Exchange clustering finds the classes of the most frequent words from how
-often they follow each other. Other frequent words share a class with those
-of similar frequency, and all remaining words, the unseen included, form the
-rare class. Counts come from the whole training corpus: the model that tasks
-hold has a fixed size, and counts of rare words reach the texts by a join.
+often they follow each other. Every other frequent word then joins the class
+that its neighbours speak for most, by the same measure. All remaining words,
+the unseen included, form the rare class. Counts come from the whole training
+corpus: the model that tasks hold has a fixed size, and counts of rare words
+reach the texts by a join.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ END = ""                    # follows the last word of a text and comes before t
 FREQUENT_WORDS = 150_000    # that tasks hold with count and class
 CLUSTERED_WORDS = 500
 CLASSES = 32
+WORDS_AT_ONCE = 250         # that join their classes in one step of a task
 SMOOTHING = 50.0            # imagined class bigrams per class, spread like single classes
 
 
@@ -78,15 +80,17 @@ def follow_counts(texts: DataFrame, item_of: dict[bytes, int], n_items: int) ->
     return matrix.reshape(n_items, n_items)
 
 
+def plogp(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
 def exchange_clusters(follows: np.ndarray, start: np.ndarray, movable: int, classes: int, rounds: int = 10) -> np.ndarray:
     """Classes of items after moving each of the first ``movable`` to the best of ``classes`` until none gains.
 
     A move is judged by the likelihood of the class bigrams, whose only parts
     that change are the rows and columns of the two classes.
     """
-    def h(x):
-        return x * np.log(np.maximum(x, 1))
-
+    h = plogp
     of, n = start.copy(), int(start.max()) + 1
     member = np.eye(n)[of]
     table = member.T @ follows @ member
@@ -123,6 +127,66 @@ def exchange_clusters(follows: np.ndarray, start: np.ndarray, movable: int, clas
     return of
 
 
+def best_classes(table: np.ndarray, classes: int, old: np.ndarray, after: np.ndarray, before: np.ndarray,
+                 own: np.ndarray) -> np.ndarray:
+    """The best of the first ``classes`` for each of several words that now are in other classes.
+
+    ``after`` and ``before`` have a row per word: how often each class follows
+    it and comes before it, apart from the word itself (``own``). Each word is
+    judged as if it alone moved.
+    """
+    h, k = plogp, np.arange(classes)
+    gain = np.zeros((len(old), classes))
+    for side, near, far in ((table, after, before), (table.T, before, after)):
+        word, other = np.nonzero(near)
+        cells = side[:classes, other].T - (other == old[word])[:, None] * far[word, :classes]
+        np.add.at(gain, word, h(cells + near[word, other][:, None]) - h(cells))
+        total = side[:classes].sum(axis=1)
+        gain -= h(total + (near.sum(axis=1) + own)[:, None]) - h(total)
+        gain[:, total == 0] = -np.inf           # an empty class would draw all words at once
+    corner, a, b = table[k, k], after[:, :classes], before[:, :classes]
+    gain += h(corner + a + b + own[:, None]) - h(corner + a) - h(corner + b) + h(corner)
+    return gain.argmax(axis=1)
+
+
+def join_classes(texts: DataFrame, position: dict[bytes, int], class_of: np.ndarray, table: np.ndarray, first: int,
+                 classes: int) -> np.ndarray:
+    """Classes of the words from position ``first`` up to the end of texts, from the classes of their neighbours."""
+    n, rare = len(table), len(class_of) - 1
+    end, width = position[END.encode()], 2 * n + 1
+    groups = (end - first) // WORDS_AT_ONCE + 1
+    shared = texts.sparkSession.sparkContext.broadcast((position, class_of, table))
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        position, class_of, _ = shared.value
+        total = np.zeros((end - first) * width, np.uint32)
+        for frame in frames:
+            at = np.array([end, *(position.get(w, rare) for text in frame["text"] for w in [*split_words(text), b""])])
+            of, same = class_of[at], at[:-1] == at[1:]
+            for word, near in ((at[:-1], np.where(same, 2 * n, of[1:])), (at[1:], np.where(same, -1, n + of[:-1]))):
+                counted = (word >= first) & (word < end) & (near >= 0)
+                np.add.at(total, (word[counted] - first) * width + near[counted], 1)
+        found = np.flatnonzero(total)
+        for cells in np.array_split(found, len(found) // 500_000 + 1):
+            word = cells // width
+            yield pd.DataFrame({"part": word % groups, "word": word, "near": cells % width, "n": total[cells].astype(np.int64)})
+
+    def choose(frame: pd.DataFrame) -> pd.DataFrame:
+        _, class_of, table = shared.value
+        words, row = np.unique(frame["word"].to_numpy(), return_inverse=True)
+        near = np.zeros((len(words), width))
+        near[row, frame["near"]] = frame["n"]
+        best = best_classes(table, classes, class_of[words + first], near[:, :n], near[:, n:-1], near[:, -1])
+        return pd.DataFrame({"word": words, "class": best})
+
+    counts = texts.select("text").mapInPandas(count, "part int, word int, near int, n bigint").repartition("part") \
+        .groupBy("part", "word", "near").agg(F.sum("n").alias("n"))
+    found = counts.groupBy("part").applyInPandas(choose, "word int, class int").toPandas()
+    joined = np.zeros(end - first, int)
+    joined[found["word"].to_numpy(int)] = found["class"]
+    return joined
+
+
 @dataclass
 class ClassModel:
     """What tasks need to score texts, apart from the counts of rare words."""
@@ -156,7 +220,7 @@ def train(texts: DataFrame, counts: DataFrame, frequent: int = FREQUENT_WORDS, c
     n = head["n"].to_numpy(np.int64)
     position = {w.encode("utf-8", "replace"): i for i, w in enumerate(head["word"])}
 
-    # items: clustered words, then bands of similar frequency, then the end, then all rare words
+    # items: clustered words, then bands of similar frequency until their words join a class, then the end, then all rare words
     clustered = min(clustered, len(n) - 1)
     band = np.log2(np.maximum(n, 1)).astype(int)
     item = np.where(np.arange(len(n)) < clustered, np.arange(len(n)), clustered + band)
@@ -165,10 +229,11 @@ def train(texts: DataFrame, counts: DataFrame, frequent: int = FREQUENT_WORDS, c
     follows = follow_counts(texts, {w: int(item[i]) for w, i in position.items()}, n_items + 2)
     start = np.concatenate([np.arange(clustered) % classes, classes + np.arange(n_items + 2 - clustered)])
     of = exchange_clusters(follows, start, clustered, classes)
-    class_of = of[item]
-
     member = np.eye(int(start.max()) + 1)[of]
-    table = member.T @ follows @ member
+    joined = join_classes(texts, position, of[item], member.T @ follows @ member, clustered, classes)
+    class_of = np.concatenate([of[:clustered], joined, [classes, classes + 1]])
+
+    table = follow_counts(texts, {w: int(class_of[i]) for w, i in position.items()}, classes + 2)
     share = table.sum(axis=0)
     share[class_of[-1]] += 1                    # an unseen word is possible after any training corpus
     share /= share.sum()

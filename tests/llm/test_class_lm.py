@@ -57,6 +57,34 @@ def test_model_sums_to_one_and_learns_word_order(spark):
     assert score > 0.8 * base
 
 
+def test_neighbours_decide_the_class_of_words_outside_the_clustering(spark):
+    rng = random.Random(2)
+    kinds = [[f"{k}{i}" for i in range(40)] for k in "abcd"]
+    weights = [20] * 8 + [1] * 32               # the first of each kind are the most frequent
+    rows = [(i, " ".join(rng.choices(kinds[k % 4], weights)[0] for k in range(rng.randrange(4), 60))) for i in range(600)]
+    texts = frame(spark, rows).select("text")
+    model = class_lm.train(texts, class_lm.word_counts(texts), clustered=32, classes=4)
+    letters = [{w[:1] for w, i in model.words.items() if model.class_of[i] == c} for c in range(4)]
+    assert sorted(map(sorted, letters)) == [[b"a"], [b"b"], [b"c"], [b"d"]]
+    assert len(model.words) == 161 and {*model.class_of[:160]} == {0, 1, 2, 3}
+
+
+def test_best_class_is_that_of_the_highest_likelihood():
+    rng = np.random.default_rng(3)
+    follows = rng.integers(0, 30, (12, 12)).astype(float)
+    of = np.array([0, 1, 2, 0, 1, 2, 3, 3, 3, 4, 4, 5])
+
+    def likelihood(of):
+        table = np.eye(6)[of].T @ follows @ np.eye(6)[of]
+        return class_lm.plogp(table).sum() - class_lm.plogp(table.sum(axis=0)).sum() - class_lm.plogp(table.sum(axis=1)).sum()
+
+    moved = np.arange(6, 11)
+    others = follows * (1 - np.eye(12))
+    got = class_lm.best_classes(np.eye(6)[of].T @ follows @ np.eye(6)[of], 3, of[moved], (others @ np.eye(6)[of])[moved],
+                                (others.T @ np.eye(6)[of])[moved], follows.diagonal()[moved])
+    assert [*got] == [max(range(3), key=lambda k: likelihood(np.where(np.arange(12) == w, k, of))) for w in moved]
+
+
 def test_nothing_to_learn_from(spark):
     docs = frame(spark, [(1, "a b"), (2, None)])
     got = class_lm.score_texts(docs, F.lit(True)).collect()
