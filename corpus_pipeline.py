@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns what the next one
 works on, so a scheduler can run and store them one by one; ``run`` chains
-them. All but the last return whole documents.
+them and keeps each result as Parquet, so that none is computed twice. All but
+the last return whole documents.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.llm import jobs, mixing, quality, simhash, sort_dedup
+from fleetpulse.session import work_dir
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,7 +49,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = jobs.documents(spark, tables_dir)
-    for _, stage in STAGES:
-        docs = stage(spark, docs, tables_dir)
+    docs, folder = jobs.documents(spark, tables_dir), work_dir(spark, "corpus")
+    for i, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{i}")
+        docs = spark.read.parquet(f"{folder}/{i}")
     return docs

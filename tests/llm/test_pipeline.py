@@ -23,6 +23,20 @@ def test_dedup_filters_keep_one_row_per_group(spark):
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_each_stage_reads_the_stored_result_of_the_one_before(spark, scratch, monkeypatch):
+    frame(spark, [(1, "a"), (2, "b")]).write.parquet(f"{scratch}/documents.parquet")
+    read = []
+
+    def stage(spark, docs, tables_dir):
+        read.append({f.rsplit("/", 1)[0] for f in docs.inputFiles()})
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    out = corpus_pipeline.run(spark, scratch)
+    read.append({f.rsplit("/", 1)[0] for f in out.inputFiles()})
+    assert out.count() == 2 and len(set.union(*read)) == 3
+
+
 def test_stages_run_over_documents(spark, tables_dir):
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     columns, size = docs.columns, docs.count()
