@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import (bpe, class_lm, line_dedup, mixing, quality, repeated_bytes, simhash,
-                            sort_dedup, token_counts)
+from fleetpulse.llm import (bpe, class_lm, line_dedup, mixing, pivot_search, quality, repeated_bytes, simhash,
+                            sort_dedup, token_counts, vectors)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,3 +72,9 @@ def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur twice in the corpus."""
     found = repeated_bytes.remove_repeated_bytes(documents(spark, tables_dir), length=200)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors of highest inner product with every fiftieth one, by id."""
+    points = vectors.whole_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    return pivot_search.highest_products(points, points.where("vec_id % 50 = 0"))
