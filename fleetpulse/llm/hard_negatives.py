@@ -147,6 +147,7 @@ def mine_hard_negatives(points: DataFrame, anchors: DataFrame, n_positives: int
     checkpoint_root(points.sparkSession)
     points, anchors = (df.select(F.col(id_col).cast("bigint").alias("id"), F.col(label_col).alias("label"),
                                  F.col(vector_col).alias("vector")).dropna() for df in (points, anchors))
+    points = points.checkpoint()
     anchors = anchors.groupBy("id").agg(F.min(F.struct("vector", "label")).alias("a")).select("id", "a.*").checkpoint()
     length = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     longest = points.agg(F.max(length(F.col("vector")))).first()[0] or 0.0

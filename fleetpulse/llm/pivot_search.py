@@ -116,6 +116,7 @@ def highest_products(points: DataFrame, queries: DataFrame, k: int = 5, id_col:
     checkpoint_root(points.sparkSession)
     points, queries = (df.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector")).dropna()
                        for df in (points, queries))
+    points = points.checkpoint()
     queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     n, n_queries = points.count(), queries.count()
     if not n or not n_queries:
