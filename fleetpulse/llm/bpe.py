@@ -12,7 +12,8 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -20,8 +21,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_CHUNKS = 800_000     # per Python worker; the cache starts again when it is full
-CACHED_PAIRS = 1_000_000
+CHUNK_CACHE = 96 << 20      # bytes, per Python worker
+WORD_CACHE = 32 << 20
+CACHED_PAIRS = 200_000      # of tokens, about 30 MB
+BATCH_CHARS = 2 << 20       # of texts that are split at once
+
+
+class RecentCache:
+    """Results for recent texts, up to about ``limit`` bytes; those not used lately go first."""
+
+    def __init__(self, limit: int):
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.half = self.room = limit // 2
+
+    def look_up(self, texts: Iterable[str]) -> dict[str, bytes | None]:
+        recent, older = self.recent.get, self.older.get
+        return {text: recent(text) or older(text) for text in texts}
+
+    def keep(self, found: dict[str, bytes]) -> None:
+        before = len(self.recent)
+        self.recent |= found
+        size = sum(map(len, found)) + sum(map(len, found.values())) + 200 * len(found)     # with objects and table
+        self.room -= size * (len(self.recent) - before) // max(1, len(found))
+        if self.room < 0:
+            self.recent, self.older, self.room = {}, self.recent, self.half
 
 
 class WordPieces:
@@ -135,11 +159,11 @@ class TextEncoder:
         self.pieces = WordPieces(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         library = Tokenizer.from_str(definition)
         self.normalise, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
+        self.piece = _pieces_by_id(definition)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.special_ids: dict[str | int, bytes] = {i: array("i", [i]).tobytes() for i in self.special.values()}
-        self.ids = self.special_ids.copy()      # of words, which many chunks share
-        self.chunks: dict[str, bytes] = {}
+        self.special_ids = {i: array("i", [i]).tobytes() for i in self.special.values()}
+        self.chunks, self.words = RecentCache(CHUNK_CACHE), RecentCache(WORD_CACHE)   # many chunks share a word
 
     def _words(self, chunk: str) -> list[str | int]:
         parts = self.special_pattern.split(chunk) if self.special_pattern else [chunk]
@@ -151,18 +175,35 @@ class TextEncoder:
                 out += [word for word, _ in self.split(self.normalise(part))]
         return out
 
-    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+    def _chunk_ids(self, chunks: Iterable[str]) -> dict[str, bytes]:
+        """Token ids of distinct chunks, as 32-bit integers."""
+        ids = self.chunks.look_up(chunks)
+        new = {chunk: self._words(chunk) for chunk, known in ids.items() if known is None}
+        words = self.words.look_up({w for ws in new.values() for w in ws if isinstance(w, str)})
+        found = self.pieces.encode([w for w, known in words.items() if known is None])
+        words.update((word, array("i", pieces).tobytes()) for word, pieces in found.items())
+        self.words.keep(words)
+        words |= self.special_ids
+        for chunk, parts in new.items():
+            ids[chunk] = words[parts[0]] if len(parts) == 1 else b"".join([words[w] for w in parts])
+        self.chunks.keep(ids)
+        return ids
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """No word reaches over white space, so each distinct chunk between it is encoded once."""
-        split = [(t or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        if len(self.chunks) > CACHED_CHUNKS:
-            self.chunks.clear()
-            self.ids = self.special_ids.copy()
-        new = {chunk: self._words(chunk) for chunk in set().union(*split) if chunk not in self.chunks}
-        found = self.pieces.encode({w for words in new.values() for w in words if w not in self.ids})
-        self.ids.update((word, array("i", ids).tobytes()) for word, ids in found.items())
-        for chunk, words in new.items():
-            self.chunks[chunk] = self.ids[words[0]] if len(words) == 1 else b"".join([self.ids[w] for w in words])
-        return [np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), np.int32) for chunks in split]
+        waiting, chars = [], 0
+        for text in texts:
+            waiting.append((text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" "))
+            chars += len(text or "")
+            if chars > BATCH_CHARS:
+                yield from self._joined(waiting)
+                waiting, chars = [], 0
+        yield from self._joined(waiting)
+
+    def _joined(self, split: list[list[str]]) -> Iterator[np.ndarray]:
+        ids = self._chunk_ids(set().union(*split))
+        for chunks in split:
+            yield np.frombuffer(b"".join(map(ids.__getitem__, chunks)), np.int32)
 
 
 _encoders: dict[int, TextEncoder] = {}
@@ -183,29 +224,33 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "token_ids",
-                 batch: int = 500) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of each whole text; null counts as empty, empty texts have none.
 
     ``tokenizer`` is the path of a tokenizer file. A column named ``ids_col``
-    is replaced.
+    is replaced. Repeated rows and empty tables stay as they are.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
 
     def ids(texts: pd.Series) -> pd.Series:
-        encoder = _encoder(definition.value)
-        return pd.Series([x for at in range(0, len(texts), batch) for x in encoder.encode(texts.iloc[at:at + batch])], dtype=object)
+        return pd.Series([*_encoder(definition.value).encode(texts)], dtype=object)
 
     # or else the optimizer would encode the texts again for every use of the ids
     once = F.pandas_udf(ids, "array<int>").asNondeterministic()
     return docs.withColumn(ids_col, once(docs[text_col]))
 
 
+def _pieces_by_id(definition: str) -> dict[int, str]:
+    spec = json.loads(definition)
+    return {i: piece for piece, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+
+
 def decode_ids(encoded: DataFrame, tokenizer: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
-    """``encoded`` with the tokens of each id list, special ones included, joined by spaces."""
-    spec = json.loads(read_definition(tokenizer))
-    by_id = {i: piece for piece, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
-    pieces = encoded.sparkSession.sparkContext.broadcast(by_id)
+    """``encoded`` with the tokens of each id list, special ones included, joined by spaces.
+
+    A null list gives null. A column named ``text_col`` is replaced.
+    """
+    pieces = encoded.sparkSession.sparkContext.broadcast(_pieces_by_id(read_definition(tokenizer)))
 
     def text(ids: pd.Series) -> pd.Series:
         piece = pieces.value.__getitem__
@@ -214,11 +259,21 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids_col: str = "token_ids", t
     return encoded.withColumn(text_col, F.pandas_udf(text, "string")(encoded[ids_col]))
 
 
-def ids_digest(ids_col: str = "token_ids"):
-    """SHA-256 of an id list as little-endian unsigned 32-bit integers, in hexadecimal digits."""
-    import hashlib
+def coding_digests(docs: DataFrame, tokenizer: str, text_col: str = "text", name: str = "coding") -> DataFrame:
+    """``docs`` with the size and digests of each text's token ids and of the text decoded from them.
 
-    def digest(ids: pd.Series) -> pd.Series:
-        return pd.Series([hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids], dtype=object)
+    The struct ``name`` has ``n_tokens``, ``ids_sha256`` (of little-endian
+    32-bit integers) and ``decoded_sha256``. It says the same as
+    :func:`encode_texts` and :func:`decode_ids`, but neither ids nor decoded
+    texts leave the Python worker.
+    """
+    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
+
+    def digests(texts: pd.Series) -> pd.DataFrame:
+        encoder = _encoder(definition.value)
+        piece = encoder.piece.__getitem__
+        return pd.DataFrame([(len(ids), sha256(ids.astype("<u4").tobytes()).hexdigest(), sha256(" ".join(map(piece, ids.tolist())).encode()).hexdigest())
+                             for ids in encoder.encode(texts)], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return F.pandas_udf(digest, "string")(ids_col)
+    once = F.pandas_udf(digests, "n_tokens bigint, ids_sha256 string, decoded_sha256 string").asNondeterministic()
+    return docs.withColumn(name, once(docs[text_col]))

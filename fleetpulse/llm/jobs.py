@@ -45,10 +45,7 @@ def equal_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Size and digests of every text's token ids and of the text decoded from them."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    coded = bpe.decode_ids(bpe.encode_texts(docs.select("doc_id", "text"), tokenizer), tokenizer)
-    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                        bpe.ids_digest("token_ids").alias("ids_sha256"),
-                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return bpe.coding_digests(docs.select("doc_id", "text"), tokenizer).select("doc_id", "coding.*")
 
 
 def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,12 +36,23 @@ def test_encoder_equals_the_library(path):
 def test_documents_round_trip(spark, path):
     rows = odd_rows() + [(100 + i, invented(i, 200, 500)) for i in range(20)] + [(200, "a<|endoftext|>b")]
     library = Tokenizer.from_file(path)
-    coded = bpe.decode_ids(bpe.encode_texts(clashing(frame(spark, rows)), path), path)
-    got = coded.select("doc_id", "token_ids", "decoded", bpe.ids_digest().alias("digest")).collect()
+    coded = bpe.decode_ids(bpe.encode_texts(bpe.coding_digests(clashing(frame(spark, rows)), path), path), path)
+    got = coded.select("doc_id", "token_ids", "decoded", "coding.*").collect()
     want = []
     for i, text in rows:
         ids = library.encode(text or "", add_special_tokens=False).ids
         digest = hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
-        want.append((i, ids, library.decode(ids, skip_special_tokens=False), digest))
+        decoded = library.decode(ids, skip_special_tokens=False)
+        want.append((i, ids, decoded, len(ids), digest, hashlib.sha256(decoded.encode()).hexdigest()))
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
     assert bpe.encode_texts(frame(spark, rows).limit(0), path).count() == 0
+
+
+def test_caches_stay_small(path, monkeypatch):
+    for name, size in (("CHUNK_CACHE", 20_000), ("WORD_CACHE", 10_000), ("BATCH_CHARS", 2000)):
+        monkeypatch.setattr(bpe, name, size)
+    encoder = bpe.TextEncoder(bpe.read_definition(path))
+    texts = [invented(i, 100, 100_000) for i in range(300)] + ["word" * 5000]
+    library = Tokenizer.from_file(path)
+    assert [ids.tolist() for ids in encoder.encode(texts)] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert len(encoder.chunks.recent) + len(encoder.chunks.older) < 600 and len(encoder.words.recent) < 600
