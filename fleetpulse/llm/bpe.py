@@ -9,6 +9,7 @@ find the one token that ends there and leaves the tokens before it as they are.
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 from array import array
@@ -215,6 +216,7 @@ def _encoder(definition: str) -> TextEncoder:
     if key not in _encoders:
         _encoders.clear()
         _encoders[key] = TextEncoder(definition)
+        gc.freeze()     # or else garbage collection goes through the vocabulary again and again
     return _encoders[key]
 
 
