@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.text import free_name
+from fleetpulse.llm.text import free_name, let
 
 MOST_BROADCAST_SOURCES = 50_000
 MEAN_PER_DRAW = 16.0        # larger means are the sum of several draws, which is Poisson again
@@ -61,7 +61,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, flatten: floa
     """The mix in random order: all input columns and ``copy_no`` from 1 (renamed if taken).
 
     Its expected size is ``scale`` times that of the input, in characters. A
-    null source is a source of its own; sources of empty texts only have no
+    null source is a source of its own, a null text counts as empty; sources of empty texts only have no
     size and drop out; repeated rows get the same number of copies; an empty
     table gives an empty mix.
     """
@@ -74,12 +74,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, flatten: floa
         plan = F.broadcast(plan)
     plan = plan.select(F.struct("source", "draws", "sums").alias(name := free_name(docs, "plan")))
 
-    identity = [docs[id_col], docs[text_col]]
-    drawn = F.aggregate(
+    drawn = let(F.xxhash64(docs[id_col], docs[text_col]), lambda document: F.aggregate(
         F.sequence(F.lit(1), F.col(f"{name}.draws")), F.lit(0),
-        lambda n, i: n + F.size(F.filter(
-            F.transform(F.col(f"{name}.sums"), lambda p: p <= _uniform(i + seed * 1_000_003, *identity)),
-            lambda below: below)))
+        lambda n, i: n + let(_uniform(i + seed * 1_000_003, document),
+                             lambda u: F.size(F.filter(F.col(f"{name}.sums"), lambda p: p <= u)))))
     copy_col = free_name(docs, copy_col)
     copies = docs.join(plan, docs[source_col].eqNullSafe(F.col(f"{name}.source"))) \
         .withColumn(copy_col, drawn).drop(name).where(F.col(copy_col) > 0) \

@@ -121,10 +121,12 @@ def apply_rules(docs: DataFrame, rules=RULES, id_col: str = "doc_id", text_col:
 def keep_good(docs: DataFrame, **options) -> DataFrame:
     """The rows whose text passes, with all their columns, still in one scan.
 
-    The verdict is computed on a struct-free copy of the row: the whole row
-    travels as one column beside the text and is unpacked after the filter.
+    The whole row travels as one column beside the text. The filter also reads
+    a row number, which keeps it above the counts: moved below them, it would
+    count anew for every rule.
     """
     text_col = options.pop("text_col", "text")
     packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc_id"),
                          docs[text_col].alias("text"))
-    return apply_rules(packed, **options).where("kept").select("doc_id.*")
+    judged = apply_rules(packed, **options).select("doc_id", "kept", F.monotonically_increasing_id().alias("row"))
+    return judged.where("kept AND row >= 0").select("doc_id.*")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import struct
 from collections import Counter
 
+import xxhash
+
 from fleetpulse.llm.mixing import mix_sources
 from tests.llm.rows import clashing, frame, odd_rows
 
@@ -41,3 +44,15 @@ def test_random_order_repeatable_and_odd_rows(spark):
     assert mix_sources(docs.limit(0)).count() == 0
     ids = [r.doc_id for r in mix_sources(frame(spark, [(i, "text", "s") for i in range(2000)])).collect()]
     assert abs(sum(x < y for x, y in zip(ids, ids[1:])) / len(ids) - 0.5) < 0.1
+
+
+def test_single_draws_invert_the_distribution(spark):
+    """Two equal sources at twice their size: every document is drawn with mean 2."""
+    rows = [(i, f"text {i % 50:02d}", "ab"[i % 2]) for i in range(400)]
+    got = Counter(r.doc_id for r in mix_sources(frame(spark, rows), scale=2.0, seed=3).collect())
+    xxh = lambda data, seed: xxhash.xxh64(data, seed=seed).intdigest()
+    sums = [sum(math.exp(-2) * 2 ** j / math.factorial(j) for j in range(k + 1)) for k in range(30)]
+    for i, text, _ in rows:
+        document = xxh(text.encode(), xxh(struct.pack("<q", i), 42))
+        number = xxh(struct.pack("<Q", document), xxh(struct.pack("<i", 1 + 3 * 1_000_003), 42))
+        assert got[i] == sum(p <= (number >> 11) * 2.0 ** -53 for p in sums)
