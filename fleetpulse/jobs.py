@@ -22,6 +22,7 @@ from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import SCHEMAS, Tables
 from fleetpulse.streaming import ingest as streaming_ingest
 from fleetpulse.streaming import stateful
+from fleetpulse.streaming.replay import Replay
 from fleetpulse.streaming.sources import table_stream
 
 
@@ -341,7 +342,7 @@ def plan_fetch_windows(spark, tables_dir, as_of=None):
     t = _tables(spark, tables_dir)
     now = run_as_of(spark, as_of)
     store = _store(spark, tables_dir, "plan")
-    plan = coverage.plan_fetch_windows(store.table("production"), store.table("units"), t.areas, now).checkpoint()
+    plan = coverage.plan_fetch_windows(coverage.covered_intervals(store), store.table("units"), t.areas, now).checkpoint()
     cycle.append_planned_windows(store, plan, now)
     return plan
 
@@ -362,7 +363,7 @@ def write_clean_export(spark, tables_dir):
     t = _tables(spark, tables_dir)
     out = work_dir(spark, "clean-export")
     lines = exports.area_clean_export_lines(t.production, t.units, t.areas).checkpoint()
-    exports.write_text_files(lines, out)
+    exports.write_text_files(lines, out, long=True)
     return lines.select("area_code", F.col("line_no").cast("int").alias("line_no"), "line")
 
 
@@ -403,7 +404,7 @@ def stream_ingest_cells(spark, tables_dir):
     t = _tables(spark, tables_dir)
     root, ck = _stream_dirs(spark, "stream-cells")
     store = Store(spark, tables_dir, root)
-    streaming_ingest.stream_ingest_cells(table_stream(spark, tables_dir, "fetched_cells"), store, t.areas, ck)
+    streaming_ingest.stream_ingest_cells(Replay(t.fetched_cells, "fetched_at", ck + "_replay"), store, t.areas, ck)
     return streaming_ingest.appended_readings_by_name(store)
 
 
@@ -412,7 +413,7 @@ def stream_late_readings(spark, tables_dir):
     t = _tables(spark, tables_dir)
     root, ck = _stream_dirs(spark, "stream-late")
     store = Store(spark, tables_dir, root)
-    streaming_ingest.stream_late_readings(table_stream(spark, tables_dir, "fetched_cells"), store, t.areas, ck)
+    streaming_ingest.stream_late_readings(Replay(t.fetched_cells, "fetched_at", ck + "_replay"), store, t.areas, ck)
     return streaming_ingest.late_readings_table(store)
 
 
@@ -422,8 +423,8 @@ def stream_fleet_report(spark, tables_dir, as_of=None):
     root, ck = _stream_dirs(spark, "stream-report")
     store = Store(spark, tables_dir, root)
     now = run_as_of(spark, as_of)
-    streaming_ingest.stream_fleet_report(table_stream(spark, tables_dir, "fetched_cells"), store, t.areas, now, ck)
-    summary = streaming_ingest.latest_unit_summary(store)
+    streaming_ingest.stream_fleet_report(Replay(t.fetched_cells, "fetched_at", ck + "_replay"), store, t.areas, now, ck)
+    summary = streaming_ingest.unit_summary(store).kept()
     return report.fleet_report_from_status(status.status_from_summary(summary, store.table("units")), t.areas, now)
 
 
@@ -432,7 +433,7 @@ def stream_ingest_exports(spark, tables_dir):
     t = _tables(spark, tables_dir)
     root, ck = _stream_dirs(spark, "stream-exports")
     store = Store(spark, tables_dir, root)
-    streaming_ingest.stream_ingest_exports(table_stream(spark, tables_dir, "export_files"), t.export_lines,
+    streaming_ingest.stream_ingest_exports(Replay(t.export_files, "modified_at", ck + "_replay"), t.export_lines,
                                            store, t.areas, ck)
     return streaming_ingest.appended_readings_by_name(store)
 
@@ -441,8 +442,9 @@ def stream_low_transitions(spark, tables_dir):
     """Stream stored readings in arrival order; return every low-set transition."""
     t = _tables(spark, tables_dir)
     root, ck = _stream_dirs(spark, "stream-low")
-    stateful.stream_low_transitions(table_stream(spark, tables_dir, "production"), t.units, root + "/low_transitions", ck)
-    return stateful.read_sink(spark, root + "/low_transitions", stateful.TRANSITION_SCHEMA)
+    store = Store(spark, tables_dir, root)
+    stateful.stream_low_transitions(Replay(t.production, "reading_id", ck + "_replay"), t.units, store, ck)
+    return stateful.low_transitions_table(store)
 
 
 def stream_area_hourly_output(spark, tables_dir):

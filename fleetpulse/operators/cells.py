@@ -49,9 +49,12 @@ def chosen_cells(cells: DataFrame, areas: DataFrame, kind: str = config.DEFAULT_
 
     ``value`` is null when the chosen text is not a finite decimal number.
     """
-    c = zoned(cells.filter(is_kind("production_type", kind)), areas)
-    c = c.filter(F.col("ts").isNotNull() & ~is_blank("value_raw"))
-    picked = (c.groupBy("window_id", "unit", "ts")
+    return leftmost_cells(zoned(cells.filter(is_kind("production_type", kind)), areas))
+
+
+def leftmost_cells(timed: DataFrame) -> DataFrame:
+    """:func:`chosen_cells` of cells whose times are parsed already."""
+    picked = (timed.filter(F.col("ts").isNotNull() & ~is_blank("value_raw")).groupBy("window_id", "unit", "ts")
               .agg(F.min(F.struct(*CHOSEN_FIELDS)).alias("c")))
     return picked.select("window_id", "unit", "ts", *[F.col(f"c.{f}").alias(f) for f in CHOSEN_FIELDS]) \
         .withColumn("value", signed_mw(parse_mw("value_raw"), "metric"))
@@ -61,17 +64,23 @@ def merge_unit_channels(cells: DataFrame, areas: DataFrame, kind: str = config.D
     return chosen_cells(cells, areas, kind).select("window_id", "unit", "ts", "pos", "value")
 
 
-def quarantine_bad_cells(cells: DataFrame, areas: DataFrame, kind: str = config.DEFAULT_KIND,
-                         chosen: DataFrame | None = None) -> DataFrame:
+def _reject(cells: DataFrame, reason: str) -> DataFrame:
+    return cells.select("cell_id", "window_id", "unit", "time_raw", "value_raw", F.lit(reason).alias("reason"))
+
+
+def unreadable_times(timed: DataFrame) -> DataFrame:
+    return _reject(timed.filter(F.col("ts").isNull()), "bad time")
+
+
+def unreadable_values(chosen: DataFrame) -> DataFrame:
+    return _reject(chosen.filter(F.col("value").isNull()), "bad value")
+
+
+def quarantine_bad_cells(cells: DataFrame, areas: DataFrame, kind: str = config.DEFAULT_KIND) -> DataFrame:
     """Cells of the kind that cleaning rejects: unreadable times, and chosen
     values that are not finite decimal numbers."""
-    c = zoned(cells.filter(is_kind("production_type", kind)), areas)
-    bad_time = (c.filter(F.col("ts").isNull())
-                .select("cell_id", "window_id", "unit", "time_raw", "value_raw", F.lit("bad time").alias("reason")))
-    chosen = chosen if chosen is not None else chosen_cells(cells, areas, kind)
-    bad_value = (chosen.filter(F.col("value").isNull())
-                 .select("cell_id", "window_id", "unit", "time_raw", "value_raw", F.lit("bad value").alias("reason")))
-    return bad_time.unionByName(bad_value)
+    timed = zoned(cells.filter(is_kind("production_type", kind)), areas)
+    return unreadable_times(timed).unionByName(unreadable_values(leftmost_cells(timed)))
 
 
 def candidate_names(cells: DataFrame, kind: str = config.DEFAULT_KIND) -> DataFrame:
@@ -105,12 +114,12 @@ def _with_base(ranked: DataFrame, base: DataFrame) -> DataFrame:
 
 
 def first_deliveries(candidates: DataFrame, units: DataFrame) -> DataFrame:
-    """Per (unit_id, ts), the value delivered first (earliest fetched_at, then window)."""
+    """Per (unit_id, ts), the value delivered first (earliest fetched_at, then window) and when."""
     ids = units.select(F.col("name").alias("unit"), "unit_id")
     keyed = candidates.join(ids, "unit", "inner")
     first = (keyed.groupBy("unit_id", "ts")
              .agg(F.min(F.struct("fetched_at", "window_id", "value")).alias("f")))
-    return first.select("unit_id", "ts", F.col("f.value").alias("value"))
+    return first.select("unit_id", "ts", "f.value", "f.fetched_at")
 
 
 def time_bounds(df: DataFrame, ts: str = "ts"):

@@ -10,6 +10,7 @@ partitioned by UTC day so lookups of a batch's keys prune to its days.
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +22,46 @@ from fleetpulse.sources.tables import SCHEMAS, read_table
 PARTITION_COLUMN = {"production": "day"}
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     return fs.exists(p)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if it doesn't exist."""
+    fs, p = _file_system(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
+    fs, p = _file_system(spark, path)
+    fs.delete(p, True)
+
+
+def day_spans(rows: DataFrame, ts: str = "ts", most: int = 200) -> list[tuple[_dt.date, _dt.date]]:
+    """First and last day of each stretch of UTC days that occur in ``rows``.
+
+    There are at most ``most`` of them: beyond that, the stretches with the
+    fewest days between them are joined.
+    """
+    days = sorted(r[0] for r in rows.select(utc_day(ts)).distinct().collect() if r[0] is not None)
+    gaps = [(later - earlier).days for earlier, later in zip(days, days[1:])]
+    least = max([1, *sorted(gaps, reverse=True)[most - 1:most]])
+    starts = [0] + [i + 1 for i, gap in enumerate(gaps) if gap > least]
+    return [(days[a], days[b - 1]) for a, b in zip(starts, [*starts[1:], len(days)])] if days else []
+
+
 class Store:
     """Base tables in ``base_dir`` plus the parts appended under ``root``."""
 
@@ -52,16 +80,24 @@ class Store:
         reader = self.spark.read.schema(self._part_schema(name))
         return reader.parquet(path).select(*self.columns(name))
 
-    def appended_in(self, name: str, ts_range=None) -> DataFrame | None:
-        path = self.part_path(name)
-        if not path_exists(self.spark, path):
-            return None
-        rows = self.spark.read.schema(self._part_schema(name)).parquet(path)
-        if ts_range is not None and PARTITION_COLUMN.get(name) == "day":
-            lo, hi = ts_range
-            rows = rows.filter(F.col("day").between(F.lit(lo.date()), F.lit(hi.date()))
-                               & F.col("ts").between(F.lit(lo), F.lit(hi)))
-        return rows.select(*self.columns(name))
+    def readings_of(self, spans: list[tuple[_dt.date, _dt.date]]) -> DataFrame:
+        """Stored readings of some stretches of UTC days: only their partitions of
+        the appended rows are read, and of the base the row groups that may hold them."""
+        midnight = lambda day: F.lit(_dt.datetime.combine(day, _dt.time(), _dt.timezone.utc))
+        instants = days = F.lit(False)
+        for first, last in spans:
+            instants |= (F.col("ts") >= midnight(first)) & (F.col("ts") < midnight(last + _dt.timedelta(days=1)))
+            days |= F.col("day").between(F.lit(first), F.lit(last))
+        rows = self.spark.createDataFrame([], SCHEMAS["production"])
+        if self._has_base("production"):
+            rows = read_table(self.spark, self.base_dir, "production").where(instants)
+        if path_exists(self.spark, self.part_path("production")):
+            added = self.spark.read.schema(self._part_schema("production")).parquet(self.part_path("production"))
+            rows = rows.unionByName(added.where(days).drop("day"))
+        return rows
+
+    def _has_base(self, name: str) -> bool:
+        return self.base_dir is not None and path_exists(self.spark, os.path.join(self.base_dir, f"{name}.parquet"))
 
     def high_water(self, name: str, column: str) -> int:
         """Largest ``column`` of a table, from this store's id log when present.
@@ -89,17 +125,10 @@ class Store:
         extra = PARTITION_COLUMN.get(name)
         return SCHEMAS[name] + (f", {extra} DATE" if extra else "")
 
-    def table(self, name: str, ts_range=None) -> DataFrame:
-        """Base rows plus appended rows; ``ts_range`` (lo, hi) limits readings to
-        that span, pruning the appended day partitions and letting Parquet
-        statistics skip row groups of the base."""
-        parts = []
-        if self.base_dir is not None and path_exists(self.spark, os.path.join(self.base_dir, f"{name}.parquet")):
-            base = read_table(self.spark, self.base_dir, name)
-            if ts_range is not None:
-                base = base.filter(F.col("ts").between(F.lit(ts_range[0]), F.lit(ts_range[1])))
-            parts.append(base)
-        extra = self.appended_in(name, ts_range)
+    def table(self, name: str) -> DataFrame:
+        """Base rows plus appended rows."""
+        parts = [read_table(self.spark, self.base_dir, name)] if self._has_base(name) else []
+        extra = self.appended(name)
         if extra is not None:
             parts.append(extra)
         if not parts:

@@ -4,77 +4,40 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetpulse import config
-from fleetpulse.functions.thresholds import is_low
 from fleetpulse.functions.times import hour_floor
-from fleetpulse.sources.store import path_exists
-from fleetpulse.streaming.sources import run_until_caught_up
+from fleetpulse.operators.transitions import STATE, status_changes
+from fleetpulse.sources.store import Store, path_exists
+from fleetpulse.sources.versions import Versions
+from fleetpulse.streaming.sources import run_batches, run_until_caught_up
 
 TRANSITION_SCHEMA = "unit_id BIGINT, ts TIMESTAMP, change STRING"
-TRANSITION_STATE = "last_ts TIMESTAMP, is_low BOOLEAN"
 HOURLY_SCHEMA = "area_code STRING, hour_start TIMESTAMP, total_mw DOUBLE, readings BIGINT, units_reporting BIGINT"
 
 
-def _transitions(key, batches, state):
-    """Per unit: accept rows newer than the last accepted one, in arrival order,
-    and emit a row when the low status changes (a first row emits only if low)."""
-    unit_id = key[0]
-    last_ts, last_low = (state.get if state.exists else (None, None))
-    parts = [b for b in batches if len(b)]
-    empty = pd.DataFrame({"unit_id": pd.Series([], dtype="int64"),
-                          "ts": pd.Series([], dtype="datetime64[us]"), "change": pd.Series([], dtype="object")})
-    if not parts:
-        yield empty
-        return
-    rows = pd.concat(parts).sort_values("reading_id")
-    ts = rows["ts"].astype("datetime64[us]")
-    prev_max = ts.cummax().shift(1)
-    if last_ts is not None:
-        floor = pd.Timestamp(last_ts).tz_localize(None) if pd.Timestamp(last_ts).tzinfo else pd.Timestamp(last_ts)
-        prev_max = prev_max.fillna(floor).clip(lower=floor)
-    accepted = rows[(prev_max.isna() | (ts > prev_max)).to_numpy()]
-    if accepted.empty:
-        yield empty
-        return
-    low = accepted["low"].astype(bool)
-    before = low.shift(1)
-    if last_low is not None:
-        before.iloc[0] = bool(last_low)
-    changed = (before.isna() & low) | (before.notna() & (low != before.astype("boolean")))
-    emitted = accepted[changed.to_numpy()]
-    state.update((accepted["ts"].iloc[-1], bool(low.iloc[-1])))
-    yield pd.DataFrame({"unit_id": pd.Series([unit_id] * len(emitted), dtype="int64"),
-                        "ts": emitted["ts"].astype("datetime64[us]").to_numpy(),
-                        "change": ["entered" if v else "left" for v in emitted["low"].astype(bool)]})
-
-
-def stream_low_transitions(readings_stream: DataFrame, units: DataFrame, sink_dir: str, checkpoint: str,
+def stream_low_transitions(readings, units: DataFrame, store: Store, checkpoint: str,
                            ratio: float = config.LOW_RATIO, wait: bool = True):
-    """Emit (unit_id, ts, change) whenever a unit enters or leaves the low set.
+    """Record (unit_id, ts, change) whenever a unit enters or leaves the low set.
 
-    State per unit is (newest accepted ts, its status), kept in the state
-    store across batches and restarts. Readings of unknown units are never low.
+    ``readings`` is a stream or a replay. The newest counted reading of each
+    unit is kept in the store between batches and restarts.
     """
-    rows = (readings_stream.join(units.select("unit_id", "nominal"), "unit_id", "left")
-            .select("unit_id", "reading_id", "ts", is_low("value", "nominal", ratio).alias("low")))
-    out = rows.groupBy("unit_id").applyInPandasWithState(
-        _transitions, TRANSITION_SCHEMA, TRANSITION_STATE, "append", GroupStateTimeout.NoTimeout)
-    q = (out.writeStream.format("parquet").option("path", sink_dir).option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start())
-    if wait:
-        run_until_caught_up(q)
-    return q
+    states = Versions(store, "low_states", STATE)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changes, state = status_changes(batch, units, states.read(states.latest(batch_id)), ratio)
+        changes.write.mode("overwrite").parquet(store.part_path(f"low_transitions/batch={batch_id}"))
+        states.save(batch_id, state)
+
+    return run_batches(readings, handle, checkpoint, wait)
 
 
-def read_sink(spark, sink_dir: str, schema: str) -> DataFrame:
-    if not path_exists(spark, sink_dir):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(sink_dir)
+def low_transitions_table(store: Store) -> DataFrame:
+    """All transitions recorded so far."""
+    return store.side_table("low_transitions", TRANSITION_SCHEMA).select("unit_id", "ts", "change")
 
 
 def stream_area_hourly_output(readings_stream: DataFrame, units: DataFrame, result_dir: str, checkpoint: str,

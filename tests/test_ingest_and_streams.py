@@ -96,9 +96,10 @@ def test_low_transitions_in_several_batches_equal_one(spark):
     landing = scratch + "/landing"
     for i, p in enumerate(parts):
         _move_file(p, landing, f"p{i}.parquet")
+    store = Store(spark, d, scratch + "/store")
     stateful.stream_low_transitions(table_stream(spark, landing, "production", max_files=1, file_glob="*.parquet"),
-                                    t.units, scratch + "/out", scratch + "/ck")
-    several = _rows(stateful.read_sink(spark, scratch + "/out", stateful.TRANSITION_SCHEMA), ["unit_id", "ts", "change"])
+                                    t.units, store, scratch + "/ck")
+    several = _rows(stateful.low_transitions_table(store), ["unit_id", "ts", "change"])
     one = _rows(jobs.stream_low_transitions(spark, d), ["unit_id", "ts", "change"])
     assert several == one and len(one) > 0
 
@@ -161,7 +162,7 @@ def test_report_stream_in_batches_equals_batch_report(spark):
     sing.stream_fleet_report(stream(), store, t.areas, as_of, ck)
     from fleetpulse.operators import report
     streamed = report.fleet_report_from_status(
-        status.status_from_summary(sing.latest_unit_summary(store), store.table("units")), t.areas, as_of)
+        status.status_from_summary(sing.unit_summary(store).kept(), store.table("units")), t.areas, as_of)
     batch_store = Store(spark, d, scratch + "/batch")
     batch = cycle.ingest_then_report(batch_store, t.fetched_cells, t.areas, as_of)
     cols = batch.columns
