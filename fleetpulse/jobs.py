@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.times import ensure_utc_session
 from fleetpulse.operators import approx, cells, coverage, exports, report, state, status
-from fleetpulse.plans import cycle, ingest
+from fleetpulse.plans import audit, cycle, ingest
 from fleetpulse.session import run_as_of, work_dir
 from fleetpulse.sources import provider
 from fleetpulse.sources.store import Store
@@ -288,6 +288,12 @@ def ingest_export_files(spark, tables_dir):
     return r.readings.select("unit_id", "ts", "value")
 
 
+def export_load_audit(spark, tables_dir):
+    """Per export file, how many of its readings the store holds, holds with another value, or lacks."""
+    t = _tables(spark, tables_dir)
+    return audit.export_load_audit(_store(spark, tables_dir, "audit"), t.export_files, t.export_lines, t.areas)
+
+
 # ------------------------------------------------------ state and approx
 
 def previous_low_state(spark, tables_dir):
