@@ -390,6 +390,12 @@ def ingest_then_report(spark, tables_dir, as_of=None):
                                     run_as_of(spark, as_of))
 
 
+def monitoring_run_history(spark, tables_dir):
+    """Per area and hour of deliveries, what the cycle's run added, reported and changed in the low set."""
+    t = _tables(spark, tables_dir)
+    return cycle.replay_runs(_store(spark, tables_dir, "runs"), t.fetched_cells, t.areas)
+
+
 def hourly_monitoring_cycle(spark, tables_dir, as_of=None):
     """One full hourly cycle over a store layered on ``tables_dir``, answered from recorded deliveries."""
     t = _tables(spark, tables_dir)

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["areas", "units", "production", "fetch_windows", "fetched_cells",
@@ -40,7 +41,7 @@ def _norm_value(v):
     import datetime as dt
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
         return dt.datetime(v.year, v.month, v.day)
-    if isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm_value(x) for x in v)
     return v
 
