@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 from fleetpulse.llm import chat
@@ -43,5 +44,27 @@ def test_recovers_roles_and_renders(spark):
 
 
 def test_states_are_the_most_likely_path(spark):
-    model = chat.train_roles(spark.createDataFrame([], "conv_id bigint, turn int, role string, text string"))
-    assert model.turns("a\nb")          # a model without training data still answers
+    """Against all paths, with a trained model and with one for which many are equally likely."""
+    turns = [t for seed in range(40) for t in conversation(seed)]
+    trained = chat.train_roles(spark.createDataFrame([(c, n, r, shown) for c, n, r, _, shown in turns],
+                                                     "conv_id bigint, turn int, role string, text string"))
+    untrained = chat.train_roles(spark.createDataFrame([], "conv_id bigint, turn int, role string, text string"))
+    texts = ["User: why?\nBecause.\nQ: and\nA: so", "x\n\nAssistant: y", "### human\nwhat is it?\n### ai\nIt is.", "one line"]
+
+    def likelihood(model, lines, path):
+        moves = sum(model.moves[a][b] for a, b in zip([chat.START, *path], path))
+        return moves + sum(model.features[f][s] for s, seen in zip(path, chat.observe(lines)) for f in seen if f in model.features)
+
+    for model in (trained, untrained):
+        for text in texts:
+            lines = text.split("\n")
+            best = max(likelihood(model, lines, path) for path in itertools.product(range(chat.START), repeat=len(lines)))
+            assert abs(likelihood(model, lines, model.states(lines)) - best) < 1e-9
+    assert untrained.turns("a\nb")
+
+
+def test_a_very_long_transcript(spark):
+    model = chat.train_roles(spark.createDataFrame([(1, 0, "user", "User: hi?"), (1, 1, "assistant", "Assistant: hello")],
+                                                   "conv_id bigint, turn int, role string, text string"))
+    turns = model.turns("User: what?\nAssistant: that\n" * 20_000)
+    assert len(turns) > 1 and sum(len(text.split()) for _, text in turns) >= 40_000
