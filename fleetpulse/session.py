@@ -42,13 +42,15 @@ def build_session(master: str | None = None, app_name: str = "fleetpulse",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The cluster sets it; only when it is unset (local runs and tests) a
-    fresh folder under the system temp directory is taken and registered.
+    A cluster has to set it, as executors don't share local folders. Local runs
+    without it take and register a fresh folder under the system temp directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
         root = tempfile.mkdtemp(prefix="fleetpulse-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
