@@ -56,3 +56,17 @@ def test_plain_decimals(spark):
     got = spark.createDataFrame([(v,) for v in values], "v double").select(plain_decimal(F.col("v"))).collect()
     assert [r[0] for r in got] == ["0.0", "12.0", "0.1", "0.0005", "-0.00012", "12345678.0", "123456789.25",
                                    None, None, None]
+
+
+def test_long_exports_are_written_by_several_tasks_in_order(spark, scratch):
+    lines = spark.range(5000).selectExpr("'land/A1/long.csv' AS out_file", "id AS line_no", "concat('line ', id) AS line").repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        exports.write_text_files(lines, scratch + "/out", long=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    folder = os.path.join(scratch, "out", "area_code=A1", "file=long.csv")
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    assert len(parts) > 1
+    text = "".join(open(os.path.join(folder, part), encoding="utf-8").read() for part in parts)
+    assert text.splitlines() == [f"line {n}" for n in range(5000)]

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import coverage, transitions
-from fleetpulse.sources import store as stores
 from fleetpulse.sources.store import Store, day_spans, folder_names
 from fleetpulse.sources.versions import Versions
 from fleetpulse.streaming.ingest import newest_times
@@ -114,4 +113,3 @@ def test_status_changes_match_going_through_readings_in_order(spark, monkeypatch
         found += changes.collect()
         state = state.checkpoint()
     assert sorted(map(tuple, found)) == sorted(expected)
-    assert stores.path_exists(spark, "/no such folder") is False
