@@ -13,6 +13,8 @@ GAP_HOURS = 3.0              # coverage holes longer than this are gaps
 FETCH_CAP_HOURS = 240.0      # one backfill request spans at most ten days
 FALLBACK_HOURS = 2.0         # catch-up lookback when an area has no history
 SILENCE_TOLERANCE_MINUTES = 2.0  # a unit is fresh when seen this close to the area's newest time
+FILL_HOURS = 3               # holes between measured hours this far apart are filled in hourly series
+OUTLOOK_HOURS = 24.0         # how far ahead a return to service is estimated
 DEFAULT_KIND = "nuclear"     # production type kept by cleaning (substring, any case)
 DEFAULT_ZONE = "Europe/Paris"
 

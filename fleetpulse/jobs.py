@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.times import ensure_utc_session
-from fleetpulse.operators import approx, cells, coverage, exports, report, state, status
+from fleetpulse.operators import approx, cells, coverage, exports, outages, report, series, state, status
 from fleetpulse.plans import audit, cycle, ingest
 from fleetpulse.session import run_as_of, work_dir
 from fleetpulse.sources import provider
@@ -491,3 +491,15 @@ def estimate_missing_capacities(spark, tables_dir):
     estimates = status.estimate_missing_capacities(t.production, t.units).checkpoint()
     status.with_estimated_capacities(t.units, estimates).write.parquet(work_dir(spark, "estimated-units"))
     return estimates
+
+
+def complete_hourly_series(spark, tables_dir):
+    """Stored readings as one unbroken hourly series per unit, short holes filled and marked."""
+    t = _tables(spark, tables_dir)
+    return series.complete_hourly_series(t.production)
+
+
+def return_to_service_outlook(spark, tables_dir):
+    """Units under the low threshold, with the chance that each is back within a day."""
+    t = _tables(spark, tables_dir)
+    return outages.return_to_service_outlook(t.production, t.units)
