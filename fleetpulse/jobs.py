@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.times import ensure_utc_session
 from fleetpulse.operators import approx, cells, coverage, exports, outages, report, series, state, status
-from fleetpulse.plans import audit, cycle, ingest
+from fleetpulse.plans import audit, corrections, cycle, ingest
 from fleetpulse.session import run_as_of, work_dir
 from fleetpulse.sources import provider
 from fleetpulse.sources.store import Store
@@ -229,6 +229,12 @@ def ingest_fetched_cells(spark, tables_dir):
     return result.readings.select("unit_id", "ts", "value")
 
 
+def apply_provider_corrections(spark, tables_dir):
+    """Load all provider cells so that the last delivery of a reading counts; return every value replaced."""
+    t = _tables(spark, tables_dir)
+    return corrections.apply_corrections(_store(spark, tables_dir, "corrections"), t.fetched_cells, t.areas)
+
+
 def remaining_gaps_after_ingest(spark, tables_dir):
     """Coverage gaps left after loading the provider cells, computed without writing."""
     t = _tables(spark, tables_dir)

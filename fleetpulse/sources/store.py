@@ -13,13 +13,21 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.times import utc_day
 from fleetpulse.sources.tables import SCHEMAS, read_table
 
-PARTITION_COLUMN = {"production": "day"}
+# Tables that only a store has: the values that deliveries gave to readings, and the replacements among them.
+OWN_SCHEMAS = {
+    "delivered_values": "unit_id BIGINT, ts TIMESTAMP, window_id BIGINT, fetched_at TIMESTAMP, value DOUBLE",
+    "revisions": ("unit_id BIGINT, ts TIMESTAMP, window_id BIGINT, revised_at TIMESTAMP, old_value DOUBLE, "
+                  "new_value DOUBLE, run BIGINT"),
+}
+STORED = SCHEMAS | OWN_SCHEMAS
+
+PARTITION_COLUMN = {"production": "day", "delivered_values": "day", "revisions": "day"}
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -62,6 +70,20 @@ def day_spans(rows: DataFrame, ts: str = "ts", most: int = 200) -> list[tuple[_d
     return [(days[a], days[b - 1]) for a, b in zip(starts, [*starts[1:], len(days)])] if days else []
 
 
+def newest_revisions(revisions: DataFrame) -> DataFrame:
+    """Of each reading, the revisions that the last run wrote: they replace all earlier ones."""
+    runs = Window.partitionBy("unit_id", "ts")
+    return revisions.withColumn("newest", F.max("run").over(runs)).where("run = newest").drop("run", "newest")
+
+
+def with_corrections(readings: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Readings with their last revised value, if they have any."""
+    last = revisions.groupBy("unit_id", "ts").agg(
+        F.max_by("new_value", F.struct("run", "revised_at", "window_id")).alias("revised"))
+    return (readings.join(last, ["unit_id", "ts"], "left").withColumn("value", F.coalesce("revised", "value"))
+            .select(*readings.columns))
+
+
 class Store:
     """Base tables in ``base_dir`` plus the parts appended under ``root``."""
 
@@ -80,22 +102,36 @@ class Store:
         reader = self.spark.read.schema(self._part_schema(name))
         return reader.parquet(path).select(*self.columns(name))
 
-    def readings_of(self, spans: list[tuple[_dt.date, _dt.date]]) -> DataFrame:
+    def readings_of(self, spans: list[tuple[_dt.date, _dt.date]], corrected: bool = True) -> DataFrame:
         """Stored readings of some stretches of UTC days: only their partitions of
-        the appended rows are read, and of the base the row groups that may hold them."""
+        the appended rows are read, and of the base the row groups that may hold them.
+
+        Without ``corrected`` they have the values that were stored first.
+        """
         midnight = lambda day: F.lit(_dt.datetime.combine(day, _dt.time(), _dt.timezone.utc))
-        instants = days = F.lit(False)
+        instants = F.lit(False)
         for first, last in spans:
             instants |= (F.col("ts") >= midnight(first)) & (F.col("ts") < midnight(last + _dt.timedelta(days=1)))
-            days |= F.col("day").between(F.lit(first), F.lit(last))
-        rows = self.spark.createDataFrame([], SCHEMAS["production"])
+        rows = self.added_on("production", spans)
         if self._has_base("production"):
-            rows = read_table(self.spark, self.base_dir, "production").where(instants)
-        if path_exists(self.spark, self.part_path("production")):
-            added = self.spark.read.schema(self._part_schema("production")).parquet(self.part_path("production"))
-            rows = rows.unionByName(added.where(days).drop("day"))
+            rows = read_table(self.spark, self.base_dir, "production").where(instants).unionByName(rows)
+        if corrected and path_exists(self.spark, self.part_path("revisions")):
+            rows = with_corrections(rows, self.added_on("revisions", spans))
         return rows
 
+    def added_on(self, name: str, spans: list[tuple[_dt.date, _dt.date]]) -> DataFrame:
+        """Appended rows of some stretches of UTC days, from a table partitioned by day."""
+        if not path_exists(self.spark, self.part_path(name)):
+            return self.spark.createDataFrame([], STORED[name])
+        days = F.lit(False)
+        for first, last in spans:
+            days |= F.col("day").between(F.lit(first), F.lit(last))
+        return self.spark.read.schema(self._part_schema(name)).parquet(self.part_path(name)).where(days).drop("day")
+
+    def last_correction(self) -> int:
+        """Number of the last run that revised stored values (0: none did)."""
+        return next_ids(self.table("revisions"), "run")
+
     def _has_base(self, name: str) -> bool:
         return self.base_dir is not None and path_exists(self.spark, os.path.join(self.base_dir, f"{name}.parquet"))
 
@@ -119,23 +155,25 @@ class Store:
             self.part_path(f"_ids/{name}"))
 
     def columns(self, name: str) -> list[str]:
-        return [c.strip().split(" ")[0] for c in _split_ddl(SCHEMAS[name])]
+        return [c.strip().split(" ")[0] for c in _split_ddl(STORED[name])]
 
     def _part_schema(self, name: str) -> str:
         extra = PARTITION_COLUMN.get(name)
-        return SCHEMAS[name] + (f", {extra} DATE" if extra else "")
+        return STORED[name] + (f", {extra} DATE" if extra else "")
 
     def table(self, name: str) -> DataFrame:
-        """Base rows plus appended rows."""
+        """Base rows plus appended rows; readings have their corrected values."""
         parts = [read_table(self.spark, self.base_dir, name)] if self._has_base(name) else []
         extra = self.appended(name)
         if extra is not None:
             parts.append(extra)
         if not parts:
-            return self.spark.createDataFrame([], SCHEMAS[name])
+            return self.spark.createDataFrame([], STORED[name])
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
+        if name == "production" and path_exists(self.spark, self.part_path("revisions")):
+            out = with_corrections(out, self.appended("revisions"))
         return out
 
     def append(self, name: str, rows: DataFrame) -> None:
