@@ -267,7 +267,8 @@ def coding_digests(docs: DataFrame, tokenizer: str, text_col: str = "text", name
     The struct ``name`` has ``n_tokens``, ``ids_sha256`` (of little-endian
     32-bit integers) and ``decoded_sha256``. It says the same as
     :func:`encode_texts` and :func:`decode_ids`, but neither ids nor decoded
-    texts leave the Python worker.
+    texts leave the Python worker. Null texts count as empty; repeated rows and
+    empty tables stay as they are; a column named ``name`` is replaced.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
 

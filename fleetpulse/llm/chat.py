@@ -134,7 +134,9 @@ def format_transcripts(transcripts: DataFrame, model: RoleModel, id_col: str = "
                        text_col: str = "text") -> DataFrame:
     """One row per input row: its id, ``n_turns``, ``roles``, ``texts`` and the ``chat`` they render to.
 
-    Null and blank transcripts have no turns and render to an empty text.
+    Null and blank transcripts have no turns and render to an empty text; of
+    equally likely readings the first counts; repeated rows are read alike; an
+    empty table gives an empty result; other columns are ignored.
     """
     shared = transcripts.sparkSession.sparkContext.broadcast(model)
 

@@ -291,6 +291,8 @@ def score_texts(docs: DataFrame, held_out: Column | None = None, id_col: str = "
     count. Both models treat all unseen words as one symbol. Null texts count
     as empty, and an empty text still has its end; rows whose ``held_out`` is
     null are learned from. With nothing to learn from, the base score is zero.
+    Repeated rows are learned from and scored each; an empty table gives an
+    empty result; other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))

@@ -62,6 +62,7 @@ def remove_repeated_lines(docs: DataFrame, window_words: int = 50, id_col: str =
     that occurred before: in the same text or in one with a smaller id. Null
     texts count as empty; a null id comes first; rows with the same id and
     text count as one document; ties in id are ordered by a hash of the text.
+    An empty table gives an empty result; other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))

@@ -217,7 +217,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, id_col: str = "doc
     another place, in the same text or another one, overlaps included; strings
     are judged on the input. ``kept`` is binary, since a cut may fall into a
     character. Null texts count as empty. Rows that repeat in the input are
-    copies of each other, so all their full strings go.
+    copies of each other, so all their full strings go. An
+    empty table gives an empty result; other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))

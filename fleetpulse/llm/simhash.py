@@ -171,7 +171,7 @@ def group_near_duplicates(docs: DataFrame, reach: int = 2, id_col: str = "doc_id
     Texts whose fingerprints differ in at most ``reach`` bits are linked;
     ``component_id`` is the smallest id that links lead to. Texts without words
     have fingerprint zero and are linked like others. Null ids count as larger
-    than any other and take part in links. An empty table gives an empty result.
+    than any other and take part in links. Repeated rows fall into one group. An empty table gives an empty result.
     """
     return _groups(docs, reach, id_col, text_col).drop("group", "key_a", "key_b")
 

@@ -93,7 +93,8 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
 
     ``vocabulary`` is the path of a sentencepiece file; its content is
     broadcast. Unknown characters count as their bytes if the vocabulary has
-    those, else a run of them as one. Null texts count as empty; other columns
+    those, else a run of them as one. Null texts count as empty; repeated
+    rows are counted alike; an empty table gives an empty result; other columns
     are ignored.
     """
     with open(vocabulary, "rb") as file:

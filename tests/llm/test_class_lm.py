@@ -38,6 +38,31 @@ def test_base_scores_match_a_plain_count(spark):
     assert all(math.isfinite(r.score) and r.score < 0 for r in got)
 
 
+def test_scores_follow_from_the_model_word_by_word(spark):
+    rows = odd_rows() + [(100 + i, invented(i, 100, 400 + i)) for i in range(40)]
+    docs, options = frame(spark, rows), dict(frequent=60, clustered=20, classes=5)
+    seen = Counter(t for i, text in rows if i is None or zlib.crc32(str(i).encode()) % 7 != 2 for t in tokens(text))
+    training = docs.where(~F.coalesce(held_out(), F.lit(False))).select(F.coalesce("text", F.lit("")).alias("text"))
+    m = class_lm.train(training, class_lm.word_counts(training), **options)
+    place = {w.decode(): i for w, i in m.words.items()}
+    place[""] = m.words[class_lm.END.encode()]
+    rare = {w: n for w, n in seen.items() if w not in place}
+    assert len(rare) == m.rare_words > 0 and sum(rare.values()) == m.rare_tokens
+
+    def score(text):
+        total, before = 0.0, m.class_of[place[""]]
+        for word in tokens(text):
+            own = m.class_of[place.get(word, -1)]
+            left = rare[word] - m.discount if word in rare else m.discount * len(rare) + 1
+            total += m.transition[before, own] + (m.emission[place[word]] if word in place
+                                                  else math.log10(left / (m.rare_tokens + 1)))
+            before = own
+        return total
+
+    got = class_lm.score_texts(docs, held_out(), **options).collect()
+    assert sorted((str(r.doc_id), round(r.score, 5)) for r in got) == sorted((str(i), round(score(t), 5)) for i, t in rows)
+
+
 def test_model_sums_to_one_and_learns_word_order(spark):
     rng = random.Random(1)
     kinds = [[f"{k}{i}" for i in range(30)] for k in "abcd"]

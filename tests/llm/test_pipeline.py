@@ -49,3 +49,17 @@ def test_stages_run_over_documents(spark, tables_dir):
         size = docs.count()
     out = corpus_pipeline.run(spark, tables_dir)
     assert out.count() == size and out.where("n_tokens < 50").count() == 0
+
+
+def test_odd_rows_from_end_to_end(spark, scratch):
+    prose = " ".join(f"{w} the" if i % 9 == 0 else w for i, w in enumerate(invented(3, 400, 5000).split()))
+    copies = [(60, prose), (61, prose), (None, prose), (62, prose)]
+    clashing(frame(spark, odd_rows() + copies)).write.parquet(f"{scratch}/odd/documents.parquet")
+    out = corpus_pipeline.run(spark, f"{scratch}/odd")
+    assert {r.doc_id for r in out.select("doc_id").collect()} <= {r[0] for r in odd_rows() + copies}
+    assert out.where("doc_id in (60, 61) or doc_id is null").count() == 0       # copies of 62
+    assert out.where("n_tokens < 50").count() == 0                              # too short to be kept
+
+    frame(spark, []).write.parquet(f"{scratch}/none/documents.parquet")
+    empty = corpus_pipeline.run(spark, f"{scratch}/none")
+    assert empty.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] and empty.count() == 0
