@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +51,14 @@ def signed_mw(value, metric) -> Column:
     return F.when(out == 0.0, F.lit(0.0)).otherwise(out)
 
 
+def joint_order(major, minor) -> Column:
+    """One number that sorts like the pair of two whole numbers, ``minor`` not being negative.
+
+    Unlike a struct it can be compared in hash aggregates, which sort no rows.
+    """
+    return _col(major).cast("decimal(18,0)") * F.lit(Decimal(2 ** 63)) + _col(minor).cast("decimal(19,0)")
+
+
 def is_kind(production_type, kind: str = config.DEFAULT_KIND) -> Column:
     """Production type contains ``kind``, ignoring case."""
     return F.lower(_col(production_type)).contains(kind.lower())

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from fleetpulse import config
 from fleetpulse.functions.times import hours_between, parse_local_time
-from fleetpulse.functions.values import is_blank, is_kind, parse_mw, signed_mw
+from fleetpulse.functions.values import is_blank, is_kind, joint_order, parse_mw, signed_mw
 from fleetpulse.operators.joins import broadcast_if_small
 from fleetpulse.operators.ranking import global_rank
 
-CHOSEN_FIELDS = ["pos", "cell_id", "value_raw", "metric", "fetched_at", "area_code", "time_raw"]
 
 
 def zoned(cells: DataFrame, areas: DataFrame) -> DataFrame:
@@ -54,33 +53,32 @@ def chosen_cells(cells: DataFrame, areas: DataFrame, kind: str = config.DEFAULT_
 
 def leftmost_cells(timed: DataFrame) -> DataFrame:
     """:func:`chosen_cells` of cells whose times are parsed already."""
-    picked = (timed.filter(F.col("ts").isNotNull() & ~is_blank("value_raw")).groupBy("window_id", "unit", "ts")
-              .agg(F.min(F.struct(*CHOSEN_FIELDS)).alias("c")))
-    return picked.select("window_id", "unit", "ts", *[F.col(f"c.{f}").alias(f) for f in CHOSEN_FIELDS]) \
-        .withColumn("value", signed_mw(parse_mw("value_raw"), "metric"))
+    filled = timed.filter(F.col("ts").isNotNull() & ~is_blank("value_raw")).select(
+        "window_id", "unit", "ts", "pos", "cell_id", "fetched_at", joint_order("pos", "cell_id").alias("order"),
+        signed_mw(parse_mw("value_raw"), "metric").alias("value"))
+    return filled.groupBy("window_id", "unit", "ts").agg(
+        F.min("pos").alias("pos"), *[F.min_by(c, "order").alias(c) for c in ("cell_id", "fetched_at", "value")])
 
 
 def merge_unit_channels(cells: DataFrame, areas: DataFrame, kind: str = config.DEFAULT_KIND) -> DataFrame:
     return chosen_cells(cells, areas, kind).select("window_id", "unit", "ts", "pos", "value")
 
 
-def _reject(cells: DataFrame, reason: str) -> DataFrame:
-    return cells.select("cell_id", "window_id", "unit", "time_raw", "value_raw", F.lit(reason).alias("reason"))
-
-
-def unreadable_times(timed: DataFrame) -> DataFrame:
-    return _reject(timed.filter(F.col("ts").isNull()), "bad time")
-
-
-def unreadable_values(chosen: DataFrame) -> DataFrame:
-    return _reject(chosen.filter(F.col("value").isNull()), "bad value")
+def rejected_cells(timed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Cells with unreadable times, and those of the :func:`leftmost_cells` without a readable value."""
+    no_number = ~is_blank("value_raw") & parse_mw("value_raw").isNull()
+    bad_values = chosen.filter(F.col("value").isNull()).select("window_id", "unit", "cell_id", F.lit("bad value").alias("found"))
+    reason = F.when(F.col("ts").isNull(), F.lit("bad time")).otherwise(F.col("found"))
+    return (timed.filter(F.col("ts").isNull() | no_number).join(bad_values, ["window_id", "unit", "cell_id"], "left")
+            .select("cell_id", "window_id", "unit", "time_raw", "value_raw", reason.alias("reason"))
+            .filter(F.col("reason").isNotNull()))
 
 
 def quarantine_bad_cells(cells: DataFrame, areas: DataFrame, kind: str = config.DEFAULT_KIND) -> DataFrame:
     """Cells of the kind that cleaning rejects: unreadable times, and chosen
     values that are not finite decimal numbers."""
     timed = zoned(cells.filter(is_kind("production_type", kind)), areas)
-    return unreadable_times(timed).unionByName(unreadable_values(leftmost_cells(timed)))
+    return rejected_cells(timed, leftmost_cells(timed))
 
 
 def candidate_names(cells: DataFrame, kind: str = config.DEFAULT_KIND) -> DataFrame:
@@ -113,13 +111,16 @@ def _with_base(ranked: DataFrame, base: DataFrame) -> DataFrame:
     return ranked.withColumn("base", F.lit(int(value)).cast("bigint"))
 
 
+def first_value():
+    """Aggregate: the value delivered first."""
+    return F.min_by("value", joint_order(F.unix_micros("fetched_at"), "window_id"))
+
+
 def first_deliveries(candidates: DataFrame, units: DataFrame) -> DataFrame:
     """Per (unit_id, ts), the value delivered first (earliest fetched_at, then window) and when."""
     ids = units.select(F.col("name").alias("unit"), "unit_id")
     keyed = candidates.join(ids, "unit", "inner")
-    first = (keyed.groupBy("unit_id", "ts")
-             .agg(F.min(F.struct("fetched_at", "window_id", "value")).alias("f")))
-    return first.select("unit_id", "ts", "f.value", "f.fetched_at")
+    return keyed.groupBy("unit_id", "ts").agg(first_value().alias("value"), F.min("fetched_at").alias("fetched_at"))
 
 
 def time_bounds(df: DataFrame, ts: str = "ts"):
@@ -133,10 +134,10 @@ def delivery_conflicts(cells: DataFrame, areas: DataFrame, kind: str = config.DE
     c = chosen_cells(cells, areas, kind).filter(F.col("value").isNotNull())
     g = (c.groupBy("unit", "ts")
          .agg(F.count(F.lit(1)).alias("deliveries"), F.count_distinct("value").alias("distinct_values"),
-              F.min(F.struct("fetched_at", "window_id", "value")).alias("f"),
+              first_value().alias("first_value"),
               F.min("value").alias("min_value"), F.max("value").alias("max_value")))
     return (g.filter(F.col("distinct_values") >= 2)
-            .select("unit", "ts", "deliveries", "distinct_values", F.col("f.value").alias("first_value"),
+            .select("unit", "ts", "deliveries", "distinct_values", "first_value",
                     "min_value", "max_value"))
 
 
@@ -154,9 +155,9 @@ def store_disagreements(cells: DataFrame, areas: DataFrame, units: DataFrame, pr
     g = (j.groupBy("unit_id", "ts")
          .agg(F.first("stored_value").alias("stored_value"), F.count(F.lit(1)).alias("deliveries"),
               F.count_if(differs).alias("differing"),
-              F.min(F.struct("fetched_at", "window_id", "value")).alias("f")))
+              first_value().alias("first_value")))
     return (g.filter(F.col("differing") >= 1)
-            .select("unit_id", "ts", "stored_value", "deliveries", "differing", F.col("f.value").alias("first_value")))
+            .select("unit_id", "ts", "stored_value", "deliveries", "differing", "first_value"))
 
 
 def window_completeness(cells: DataFrame, areas: DataFrame) -> DataFrame:
