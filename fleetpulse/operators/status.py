@@ -62,6 +62,17 @@ def merge_summaries(older: DataFrame, newer: DataFrame) -> DataFrame:
                  F.sum("readings").alias("readings"), F.sum("valued").alias("valued")))
 
 
+def newest_status(production: DataFrame, units: DataFrame, ratio: float = config.LOW_RATIO) -> DataFrame:
+    """Every registered unit with its summary and ``low_latest``, which need no look at the rest of its area."""
+    return (units.select(*UNIT_COLUMNS).join(unit_summary(production, units, ratio), "unit_id", "left")
+            .withColumn("low_latest", low_by_newest(ratio)))
+
+
+def low_by_newest(ratio: float):
+    """The unit's own newest reading is low."""
+    return F.col("last_ts").isNotNull() & is_low("last_value", "nominal", ratio)
+
+
 def unit_status(production: DataFrame, units: DataFrame,
                 ratio: float = config.LOW_RATIO,
                 tolerance_minutes: float = config.SILENCE_TOLERANCE_MINUTES) -> DataFrame:
@@ -88,7 +99,7 @@ def status_from_summary(summary: DataFrame, units: DataFrame,
     cutoff_micros = F.unix_micros(F.col("area_ts")) - F.lit(int(tolerance_minutes * 60_000_000))
     return (per_unit.join(newest, F.col("area_code").eqNullSafe(F.col("area")), "left").drop("area")
             .withColumn("in_snapshot", F.coalesce(F.col("last_ts") == F.col("area_ts"), F.lit(False)))
-            .withColumn("low_latest", F.col("last_ts").isNotNull() & is_low("last_value", "nominal", ratio))
+            .withColumn("low_latest", low_by_newest(ratio))
             .withColumn("low_now", F.col("in_snapshot") & F.col("low_latest"))
             .withColumn("missing", F.col("last_ts").isNull() | (F.unix_micros(F.col("last_ts")) < cutoff_micros)))
 
@@ -113,7 +124,7 @@ def low_units_with_duration(production: DataFrame, units: DataFrame,
 def low_units_latest(production: DataFrame, units: DataFrame,
                      ratio: float = config.LOW_RATIO) -> DataFrame:
     """Registered units whose own newest reading is low, however old it is."""
-    st = unit_status(production, units, ratio)
+    st = newest_status(production, units, ratio)
     return st.filter("low_latest").select("unit_id", "name", "area_code", "last_ts",
                                           F.col("last_value").alias("value"), "nominal")
 
@@ -121,7 +132,7 @@ def low_units_latest(production: DataFrame, units: DataFrame,
 def other_units(production: DataFrame, units: DataFrame,
                 ratio: float = config.LOW_RATIO) -> DataFrame:
     """Dated units outside the low-by-newest-reading set (the age comparison cohort)."""
-    st = unit_status(production, units, ratio)
+    st = newest_status(production, units, ratio)
     return (st.filter(F.col("installation_date").isNotNull() & ~F.col("low_latest"))
             .select("unit_id", "name", "area_code", "installation_date"))
 
@@ -213,7 +224,7 @@ def unit_ages(units: DataFrame, as_of: _dt.datetime) -> DataFrame:
 def low_units_mean_age(production: DataFrame, units: DataFrame, as_of: _dt.datetime,
                        ratio: float = config.LOW_RATIO) -> DataFrame:
     """Per area, mean whole-day age / 365.25 of dated units low by their newest reading."""
-    st = unit_status(production, units, ratio)
+    st = newest_status(production, units, ratio)
     return (st.filter(F.col("low_latest") & F.col("installation_date").isNotNull())
             .groupBy("area_code")
             .agg(F.avg(_whole_days(as_of) / 365.25).alias("avg_age_years"),
