@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -70,3 +71,18 @@ def test_long_exports_are_written_by_several_tasks_in_order(spark, scratch):
     assert len(parts) > 1
     text = "".join(open(os.path.join(folder, part), encoding="utf-8").read() for part in parts)
     assert text.splitlines() == [f"line {n}" for n in range(5000)]
+
+
+def test_wide_lines_keep_every_value_in_its_column(spark):
+    """A made-up area of 200,000 units: looking each one up among a line's values would take minutes."""
+    ids = range(1, 200_001)
+    units = spark.range(1, 200_001).selectExpr("id AS unit_id", "'unit ' || lpad(id, 6, '0') AS name", "'A1' AS area_code")
+    readings = spark.range(1, 200_001).selectExpr(
+        "id AS unit_id", "timestamp'2024-01-01 00:00:00' + make_interval(0, 0, 0, 0, int(id % 2)) AS ts", "double(id) AS value")
+    areas = spark.createDataFrame([("A1", "UTC")], "area_code string, time_zone string")
+    began = time.monotonic()
+    lines = {r["line_no"]: r["line"].split(",") for r in exports.area_clean_export_lines(readings, units, areas).collect()}
+    assert time.monotonic() - began < 40
+    assert lines[1] == ["TIME"] + [f"unit {n:06}" for n in ids]
+    for hour in range(2):
+        assert lines[hour + 2] == [f"2024-01-01T0{hour}:00:00+00:00"] + [f"{float(n)}" if n % 2 == hour else "" for n in ids]
