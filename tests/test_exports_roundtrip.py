@@ -86,3 +86,17 @@ def test_wide_lines_keep_every_value_in_its_column(spark):
     assert lines[1] == ["TIME"] + [f"unit {n:06}" for n in ids]
     for hour in range(2):
         assert lines[hour + 2] == [f"2024-01-01T0{hour}:00:00+00:00"] + [f"{float(n)}" if n % 2 == hour else "" for n in ids]
+
+
+def test_landed_lines_take_the_first_cell_of_each_place(spark):
+    """Made-up cells: a gap in the positions, a repeated cell, an unreadable time and a comma in a text."""
+    at = "timestamp'2024-01-01 00:00:00'"
+    cells = spark.sql(f"""SELECT *, 'A' AS area_code, 5L AS window_id, {at} AS fetched_at, 'Nuclear' AS production_type, 'm' AS metric FROM VALUES
+        (4L, 2, 'a,b', '2024-01-01T01:00:00Z', '4'), (3L, 2, 'a,b', '2024-01-01T01:00:00Z', '3'), (5L, 7, 'c', 'soon', '5'),
+        (6L, 9, 'd', '2024-01-01T00:00:00Z', '6,5'), (7L, 9, 'd', '2024-01-01T01:00:00Z', null) AS c(cell_id, pos, unit, time_raw, value_raw)""")
+    windows = spark.sql(f"SELECT 5L AS window_id, 'A' AS area_code, 'HIST' AS mode, {at} AS start_ts, {at} AS end_ts")
+    areas = spark.createDataFrame([("A", "UTC")], "area_code string, time_zone string")
+    lines, files = exports.landed_export_lines(windows, cells, areas)
+    assert [r["line"] for r in lines.orderBy("line_no").collect()] == [
+        ",a;b,c,d", ",Nuclear,Nuclear,Nuclear", ",m,m,m", "2024-01-01 00:00:00Z,,,6;5", "2024-01-01 01:00:00Z,3,,"]
+    assert [tuple(r) for r in files.select("window_id", "columns", "lines").collect()] == [(5, 3, 5)]
