@@ -64,3 +64,11 @@ def test_small_batches_add_up_to_one(spark, small_dir, scratch):
     n = t.production.count() // 5
     stateful.stream_low_transitions(Replay(t.production, "reading_id", f"{scratch}/b", n), t.units, store, f"{scratch}/ck-b")
     assert rows(stateful.low_transitions_table(store)) == rows(jobs.stream_low_transitions(spark, small_dir))
+
+
+def test_files_of_the_ordered_copy_stay_small(spark, scratch):
+    """Each is sorted by one task, so their rows must not grow with the table."""
+    table = spark.range(4000).withColumnRenamed("id", "reading_id").repartition(3)
+    Replay(table, "reading_id", scratch, batch_rows=2500, file_rows=100).stream(lambda rows, number: None)
+    sizes = [r["count"] for r in spark.read.parquet(f"{scratch}/rows-0").groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 200
